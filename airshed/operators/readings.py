@@ -183,3 +183,36 @@ def dedup_readings(air_quality: DataFrame) -> DataFrame:
     return air_quality.groupBy("station_id", "date", "aqi", "co2_ppm").agg(
         F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"),
         F.count(F.lit(1)).alias("n_copies"))
+
+
+def city_readings(air_quality: DataFrame, station_meta: DataFrame) -> DataFrame:
+    """Usable readings tagged with their station's registered city (null
+    cities and unregistered stations drop out), repeats kept."""
+    cities = station_registry(station_meta).where(F.col("city").isNotNull()) \
+        .select("station_id", "city")
+    return usable_readings(air_quality).join(cities, "station_id")
+
+
+def approx_city_aqi_quantiles(air_quality: DataFrame, station_meta: DataFrame,
+                              accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, p90 and p99 of single AQI readings per city.
+
+    ``percentile_approx`` keeps a bounded sketch per group and merges the
+    sketches map-side, so a city holding most readings costs no more memory
+    than any other; the rank error is at most ``n / accuracy``.
+    """
+    rows = city_readings(air_quality, station_meta).where(F.col("aqi").isNotNull())
+    agg = rows.groupBy("city").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.percentile_approx("aqi", [0.5, 0.9, 0.99], accuracy).alias("q"))
+    return agg.select("city", "n_values", *[F.col("q")[i].cast("long").alias(name)
+                                            for i, name in enumerate(("p50", "p90", "p99"))])
+
+
+def approx_distinct_stations_per_city_day(air_quality: DataFrame, station_meta: DataFrame,
+                                          rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog estimate of distinct reporting stations per city and day,
+    with the exact number of used readings."""
+    return city_readings(air_quality, station_meta).groupBy("city", "date").agg(
+        F.approx_count_distinct("station_id", rsd).alias("n_stations"),
+        F.count(F.lit(1)).alias("n_readings"))

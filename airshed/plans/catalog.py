@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators import daily as dy
 from airshed.operators import energy as en
 from airshed.operators import readings as rd
 from airshed.operators import registry as rg
@@ -189,3 +190,95 @@ def parse_city_requests(spark: SparkSession, root: str) -> DataFrame:
 def resolve_city_coords(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root)
     return rq.resolve_city_coords(t.report_requests, t.station_meta, t.city_profiles)
+
+
+def _daily(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return rd.city_daily_means(t.air_quality, t.station_meta)
+
+
+def city_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    return dy.city_monthly_summary(_daily(spark, root))
+
+
+def aqi_category_day_counts(spark: SparkSession, root: str) -> DataFrame:
+    return dy.aqi_category_day_counts(_daily(spark, root))
+
+
+def worst_days_per_city(spark: SparkSession, root: str) -> DataFrame:
+    return dy.worst_days_per_city(_daily(spark, root))
+
+
+def exceedance_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return dy.exceedance_streaks(_daily(spark, root))
+
+
+def city_series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return dy.city_series_gaps(_daily(spark, root))
+
+
+def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    return dy.date_spine(read_tables(spark, root).air_quality)
+
+
+def city_rank_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return dy.city_rank_by_month(dy.city_monthly_summary(_daily(spark, root)))
+
+
+def aqi_category_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return dy.aqi_category_transitions(_daily(spark, root))
+
+
+def co2_trend_per_city(spark: SparkSession, root: str) -> DataFrame:
+    return dy.co2_trend_per_city(_daily(spark, root))
+
+
+def co2_renewable_regression(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return dy.co2_renewable_regression(rd.city_daily_means(t.air_quality, t.station_meta),
+                                       en.energy_latest(t.energy))
+
+
+def aqi_weather_correlation(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return dy.aqi_weather_correlation(rd.city_daily_means(t.air_quality, t.station_meta),
+                                      wx.weather_from_responses(t.weather_responses))
+
+
+def station_bias(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return dy.station_bias(rd.station_daily_means(t.air_quality),
+                           rd.city_daily_means(t.air_quality, t.station_meta),
+                           rg.station_registry(t.station_meta))
+
+
+def daily_aqi_smoothing(spark: SparkSession, root: str) -> DataFrame:
+    return dy.daily_aqi_smoothing(_daily(spark, root))
+
+
+def city_series_interpolation(spark: SparkSession, root: str) -> DataFrame:
+    return dy.city_series_interpolation(_daily(spark, root))
+
+
+def energy_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return dy.energy_coverage(rd.city_daily_means(t.air_quality, t.station_meta), t.energy,
+                              wx.weather_from_responses(t.weather_responses))
+
+
+def city_day_availability(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return dy.city_day_availability(t.city_profiles,
+                                    rd.city_daily_means(t.air_quality, t.station_meta),
+                                    t.energy, wx.weather_from_responses(t.weather_responses),
+                                    t.weather_responses)
+
+
+def approx_city_aqi_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return rd.approx_city_aqi_quantiles(t.air_quality, t.station_meta)
+
+
+def approx_distinct_stations_per_city_day(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return rd.approx_distinct_stations_per_city_day(t.air_quality, t.station_meta)
