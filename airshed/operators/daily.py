@@ -305,3 +305,56 @@ def city_day_availability(city_profiles: DataFrame, daily: DataFrame, energy: Da
     return out.select("city", "date", *[F.coalesce(c, F.lit(False)).alias(c) for c in
                                         ("has_readings", "has_energy", "has_fetched_weather",
                                          "weather_requested")])
+
+
+#: Reference SQL (DuckDB dialect) for the reports above that SQL states
+#: directly; each reads a view ``city_daily_means`` holding the base table.
+CITY_MONTHLY_SUMMARY_SQL = """
+SELECT city, CAST(date_trunc('month', date) AS DATE) AS month_start,
+       count(*) AS n_days,
+       round_even(sum(round(aqi_mean * 10)) * 1.0 / count(aqi_mean), 0) / 10 + 0.0 AS aqi_avg,
+       max(aqi_mean) AS aqi_max, min(aqi_mean) AS aqi_min,
+       round_even(sum(round(co2_mean * 10)) * 1.0 / count(co2_mean), 0) / 10 + 0.0 AS co2_avg,
+       count(*) FILTER (WHERE aqi_mean > 100) AS days_over_100
+FROM city_daily_means GROUP BY 1, 2
+"""
+
+WORST_DAYS_PER_CITY_SQL = """
+SELECT city, rank, date, aqi_mean FROM (
+    SELECT city, date, aqi_mean,
+           row_number() OVER (PARTITION BY city ORDER BY aqi_mean DESC, date) AS rank
+    FROM city_daily_means WHERE aqi_mean IS NOT NULL)
+WHERE rank <= 10
+"""
+
+EXCEEDANCE_STREAKS_SQL = """
+SELECT city, min(date) AS start_date, max(date) AS end_date, count(*) AS n_days,
+       max(aqi_mean) AS max_aqi_mean
+FROM (SELECT city, date, aqi_mean,
+             date - CAST(row_number() OVER (PARTITION BY city ORDER BY date) AS INTEGER) AS g
+      FROM city_daily_means WHERE aqi_mean > 100)
+GROUP BY city, g
+"""
+
+CITY_SERIES_GAPS_SQL = """
+SELECT city, prev + 1 AS gap_start, date - 1 AS gap_end, (date - prev) - 1 AS n_days
+FROM (SELECT city, date, lag(date) OVER (PARTITION BY city ORDER BY date) AS prev
+      FROM city_daily_means)
+WHERE date - prev > 1
+"""
+
+AQI_CATEGORY_DAY_COUNTS_SQL = """
+WITH c AS (
+    SELECT city, CASE
+        WHEN aqi_mean BETWEEN 0 AND 50 THEN 'Good'
+        WHEN aqi_mean BETWEEN 51 AND 100 THEN 'Moderate'
+        WHEN aqi_mean BETWEEN 101 AND 150 THEN 'Unhealthy for Sensitive Groups'
+        WHEN aqi_mean BETWEEN 151 AND 200 THEN 'Unhealthy'
+        WHEN aqi_mean BETWEEN 201 AND 300 THEN 'Very Unhealthy'
+        WHEN aqi_mean BETWEEN 301 AND 500 THEN 'Hazardous'
+        ELSE 'Out of Range' END AS aqi_category
+    FROM city_daily_means)
+SELECT city, aqi_category, count(*) AS n_days,
+       count(*) * 1.0 / sum(count(*)) OVER (PARTITION BY city) AS share
+FROM c GROUP BY city, aqi_category
+"""

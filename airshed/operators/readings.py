@@ -216,3 +216,26 @@ def approx_distinct_stations_per_city_day(air_quality: DataFrame, station_meta:
     return city_readings(air_quality, station_meta).groupBy("city", "date").agg(
         F.approx_count_distinct("station_id", rsd).alias("n_stations"),
         F.count(F.lit(1)).alias("n_readings"))
+
+
+#: The city daily means in plain SQL (DuckDB dialect, over views named like
+#: the input tables), used to check the DataFrame plan on small data.  Means
+#: are taken from integer sums in tenths, so the half-even rounding is exact.
+CITY_DAILY_MEANS_SQL = r"""
+WITH registry AS (
+    SELECT station_id, arg_min(city, src_order) AS city
+    FROM station_meta GROUP BY station_id
+),
+used AS (
+    SELECT r.city, CAST(a.date AS DATE) AS date, a.aqi,
+           CASE WHEN isnan(a.co2_ppm) THEN NULL ELSE a.co2_ppm END AS co2
+    FROM air_quality a JOIN registry r ON a.station_id = r.station_id
+    WHERE regexp_full_match(a.date, '\d{4}-\d{2}-\d{2}')
+      AND try_cast(a.date AS DATE) IS NOT NULL
+      AND r.city IS NOT NULL
+)
+SELECT city, date,
+       round_even(sum(aqi) * 10.0 / count(aqi), 0) / 10 + 0.0 AS aqi_mean,
+       round_even(sum(round(co2 * 10)) * 1.0 / count(co2), 0) / 10 + 0.0 AS co2_mean
+FROM used GROUP BY city, date
+"""
