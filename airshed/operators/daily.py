@@ -344,8 +344,9 @@ WHERE date - prev > 1
 """
 
 AQI_CATEGORY_DAY_COUNTS_SQL = """
-WITH c AS (
-    SELECT city, CASE
+SELECT city, aqi_category, count(*) AS n_days,
+       count(*) * 1.0 / sum(count(*)) OVER (PARTITION BY city) AS share
+FROM (SELECT city, CASE
         WHEN aqi_mean BETWEEN 0 AND 50 THEN 'Good'
         WHEN aqi_mean BETWEEN 51 AND 100 THEN 'Moderate'
         WHEN aqi_mean BETWEEN 101 AND 150 THEN 'Unhealthy for Sensitive Groups'
@@ -353,8 +354,6 @@ WITH c AS (
         WHEN aqi_mean BETWEEN 201 AND 300 THEN 'Very Unhealthy'
         WHEN aqi_mean BETWEEN 301 AND 500 THEN 'Hazardous'
         ELSE 'Out of Range' END AS aqi_category
-    FROM city_daily_means)
-SELECT city, aqi_category, count(*) AS n_days,
-       count(*) * 1.0 / sum(count(*)) OVER (PARTITION BY city) AS share
-FROM c GROUP BY city, aqi_category
+      FROM city_daily_means)
+GROUP BY city, aqi_category
 """
