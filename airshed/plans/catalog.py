@@ -15,6 +15,7 @@ from airshed.operators import energy as en
 from airshed.operators import readings as rd
 from airshed.operators import registry as rg
 from airshed.operators import requests as rq
+from airshed.operators import synthetic as sy
 from airshed.operators import weather as wx
 from airshed.plans import report as rp
 from airshed.session import job_folder
@@ -282,3 +283,21 @@ def approx_city_aqi_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_stations_per_city_day(spark: SparkSession, root: str) -> DataFrame:
     t = read_tables(spark, root)
     return rd.approx_distinct_stations_per_city_day(t.air_quality, t.station_meta)
+
+
+def synthetic_stations(spark: SparkSession, root: str) -> DataFrame:
+    return sy.synthetic_stations(read_tables(spark, root).city_profiles)
+
+
+def synthetic_readings(spark: SparkSession, root: str) -> DataFrame:
+    return sy.synthetic_readings(read_tables(spark, root).city_profiles)
+
+
+def synthetic_energy(spark: SparkSession, root: str) -> DataFrame:
+    return sy.synthetic_energy(read_tables(spark, root).city_profiles)
+
+
+def seed_env_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Seed the stand-in tables into a fresh folder of the shared root."""
+    return sy.seed_env_tables(spark, read_tables(spark, root).city_profiles,
+                              job_folder(spark, "seeded_tables"))
