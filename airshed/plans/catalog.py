@@ -19,6 +19,7 @@ from airshed.operators import synthetic as sy
 from airshed.operators import weather as wx
 from airshed.plans import report as rp
 from airshed.session import job_folder
+from airshed.streaming import daily_means as sdm
 from airshed.sources.tables import read_tables
 
 
@@ -301,3 +302,22 @@ def seed_env_tables(spark: SparkSession, root: str) -> DataFrame:
     """Seed the stand-in tables into a fresh folder of the shared root."""
     return sy.seed_env_tables(spark, read_tables(spark, root).city_profiles,
                               job_folder(spark, "seeded_tables"))
+
+
+def _run_daily_means_stream(spark: SparkSession, root: str) -> str:
+    out = job_folder(spark, "stream_city_daily_means")
+    query = sdm.start_city_daily_means_stream(
+        spark, root, read_tables(spark, root).station_meta, f"{out}/tables",
+        f"{out}/checkpoint", file_glob="air_quality.parquet")
+    query.awaitTermination()
+    return f"{out}/tables"
+
+
+def stream_city_daily_means(spark: SparkSession, root: str) -> DataFrame:
+    """Daily means maintained by the readings stream, late readings set aside."""
+    return sdm.current_city_daily_means(spark, _run_daily_means_stream(spark, root))
+
+
+def stream_late_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The late-reading side table of the daily means stream."""
+    return sdm.late_readings(spark, _run_daily_means_stream(spark, root))
