@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Readings carry at most a few decimals; scaling by a million and rounding
-#: recovers their written value as an exact integer.
-UNIT_SCALE = 1_000_000
+#: Readings carry at most a few decimals; scaling by a thousand and rounding
+#: recovers a value written with up to three decimals as an exact integer.
+UNIT_SCALE = 1_000
 
 
 def r1(x: Column | str) -> Column:
@@ -21,26 +21,29 @@ def r1(x: Column | str) -> Column:
 
 
 def exact_units(x: Column | str, scale: int = UNIT_SCALE) -> Column:
-    """A double as an exact integer number of ``1/scale`` units, decimal(38,0).
+    """A double as an exact whole number of ``1/scale`` units (a long).
 
-    Summing these decimals is exact and independent of row order, unlike a
-    double sum, so daily means do not move with partitioning.
+    Summing these longs is exact and independent of row order, unlike a
+    double sum, so means do not move with partitioning.  With ANSI mode on
+    (Spark's default) an overflowing sum fails instead of wrapping; at the
+    default scale that takes about 10^12 readings in one group.
     """
     c = F.col(x) if isinstance(x, str) else x
-    return F.rint(c * F.lit(float(scale))).cast("decimal(38,0)")
+    return F.rint(c * F.lit(float(scale))).cast("long")
 
 
 def exact_mean_r1(units_sum: Column, n: Column, scale: int = UNIT_SCALE) -> Column:
     """r1 of the exact mean ``units_sum / (n * scale)``; null when ``n`` is 0.
 
-    Integer arithmetic only: with ``q, rem = divmod(10 * |units_sum|, n * scale)``
+    Integer arithmetic: with ``q, rem = divmod(10 * |units_sum|, n * scale)``
     the result moves up when ``rem`` is over half the divisor, or exactly half
-    and ``q`` is odd (ties to even).
+    and ``q`` is odd (ties to even).  ``q`` is ten times the mean, small
+    enough that the division of the exact multiple ``num - rem`` is exact.
     """
-    num = (F.abs(units_sum) * F.lit(10)).cast("decimal(38,0)")
-    den = (n.cast("decimal(38,0)") * F.lit(scale)).cast("decimal(38,0)")
+    num = F.abs(units_sum).cast("long") * F.lit(10)
+    den = n.cast("long") * F.lit(scale)
     rem = F.pmod(num, den)
-    quotient = ((num - rem) / den).cast("decimal(38,0)")
+    quotient = F.rint((num - rem) / den).cast("long")
     twice = rem * F.lit(2)
     bump = (F.when(twice > den, 1)
             .when((twice == den) & (F.pmod(quotient, F.lit(2)) == 1), 1)

@@ -50,7 +50,7 @@ def usable_readings(air_quality: DataFrame) -> DataFrame:
 def station_day_partials(readings: DataFrame) -> DataFrame:
     """Exact per-(station, date) sums and counts of usable readings."""
     return readings.groupBy("station_id", "date").agg(
-        F.sum(F.col("aqi").cast("decimal(38,0)")).alias("aqi_units"),
+        F.sum("aqi").alias("aqi_units"),
         F.count("aqi").alias("aqi_n"),
         F.sum(exact_units("co2_ppm")).alias("co2_units"),
         F.count("co2_ppm").alias("co2_n"),
