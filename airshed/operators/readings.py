@@ -239,3 +239,64 @@ SELECT city, date,
        round_even(sum(round(co2 * 10)) * 1.0 / count(co2), 0) / 10 + 0.0 AS co2_mean
 FROM used GROUP BY city, date
 """
+
+
+def heavy_stations(air_quality: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Stations sending more than ``min_share`` of all rows with a station id.
+
+    Per-station counts combine map-side, so the count is exact and cheap;
+    the grand total is a one-row aggregate, broadcast to the counts.
+    """
+    rows = air_quality.where(F.col("station_id").isNotNull())
+    counts = rows.groupBy("station_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    total = rows.agg(F.count(F.lit(1)).alias("n_total")).withColumn("k", F.lit(1))
+    joined = counts.withColumn("k", F.lit(1)).join(F.broadcast(total), "k")
+    return (joined.where(F.col("est_rows") > F.col("n_total") * F.lit(min_share))
+            .select("station_id", "est_rows",
+                    (F.col("est_rows") / F.col("n_total")).alias("share")))
+
+
+def _weighted_median(hist: DataFrame, key: str, value: str, count: str) -> DataFrame:
+    """Exact median per ``key`` of values given as (value, count) pairs: the
+    middle value, or the mean of the two middle ones for an even total."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(key).orderBy(value)
+    ranked = hist.select(
+        key, value,
+        F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum(count).over(Window.partitionBy(key)).alias("n"))
+    lo_rank = F.floor((F.col("n") + 1) / 2)
+    hi_rank = F.floor(F.col("n") / 2) + 1
+    return ranked.groupBy(key).agg(
+        F.min(F.when(F.col("cum") >= lo_rank, F.col(value))).alias("lo"),
+        F.min(F.when(F.col("cum") >= hi_rank, F.col(value))).alias("hi")
+    ).select(key, ((F.col("lo") + F.col("hi")) / 2).alias("median"))
+
+
+#: Scales the median absolute deviation to a standard deviation under normality.
+MAD_SCALE = 1.4826
+
+
+def robust_reading_outliers(air_quality: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Readings whose AQI sits more than ``threshold`` robust deviations
+    (|aqi - median| / (1.4826 * MAD)) from their station's median.
+
+    Median and MAD are exact, computed from per-station histograms of AQI
+    values (bounded by the number of distinct values, not by readings), so
+    a station sending a large share of rows is never gathered in one task.
+    """
+    rows = usable_readings(air_quality).where(F.col("aqi").isNotNull())
+    hist = rows.groupBy("station_id", "aqi").agg(F.count(F.lit(1)).alias("c"))
+    med = _weighted_median(hist.select("station_id", F.col("aqi").cast("double").alias("v"), "c"),
+                           "station_id", "v", "c").withColumnRenamed("median", "med")
+    dev = (hist.join(med, "station_id")
+           .select("station_id", F.abs(F.col("aqi") - F.col("med")).alias("d"), "c")
+           .groupBy("station_id", "d").agg(F.sum("c").alias("c")))
+    mad = _weighted_median(dev, "station_id", "d", "c").withColumnRenamed("median", "mad")
+    stats = med.join(mad, "station_id")
+    score = F.abs(F.col("aqi") - F.col("med")) / (F.lit(MAD_SCALE) * F.col("mad"))
+    return (rows.join(stats, "station_id")
+            .select("station_id", "date", "aqi", "loaded_at",
+                    F.when(F.col("mad") != 0, score).alias("score"))
+            .where(F.col("score") > threshold))

@@ -321,3 +321,11 @@ def stream_city_daily_means(spark: SparkSession, root: str) -> DataFrame:
 def stream_late_readings(spark: SparkSession, root: str) -> DataFrame:
     """The late-reading side table of the daily means stream."""
     return sdm.late_readings(spark, _run_daily_means_stream(spark, root))
+
+
+def approx_heavy_stations(spark: SparkSession, root: str) -> DataFrame:
+    return rd.heavy_stations(read_tables(spark, root).air_quality)
+
+
+def robust_reading_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return rd.robust_reading_outliers(read_tables(spark, root).air_quality)
