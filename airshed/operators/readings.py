@@ -300,3 +300,47 @@ def robust_reading_outliers(air_quality: DataFrame, threshold: float = 5.0) -> D
             .select("station_id", "date", "aqi", "loaded_at",
                     F.when(F.col("mad") != 0, score).alias("score"))
             .where(F.col("score") > threshold))
+
+
+_CLIPPED = "station_id string, n_kept long, n_removed long, rounds long, clipped_mean double"
+
+
+def _clip_station(pdf, k: float):
+    import numpy as np
+    import pandas as pd
+
+    v = pdf["aqi"].to_numpy(dtype="float64")
+    c = pdf["c"].to_numpy(dtype="float64")
+    keep = np.ones(len(v), dtype=bool)
+    rounds = 0
+    while True:
+        rounds += 1
+        w = c * keep
+        n = w.sum()
+        m = (v * w).sum() / n
+        s = np.sqrt((w * (v - m) ** 2).sum() / n)
+        if s == 0:
+            break
+        drop = keep & (np.abs(v - m) > k * s)
+        if not drop.any():
+            break
+        keep &= ~drop
+    return pd.DataFrame({"station_id": [pdf["station_id"].iloc[0]],
+                         "n_kept": [int((c * keep).sum())],
+                         "n_removed": [int((c * ~keep).sum())],
+                         "rounds": [rounds], "clipped_mean": [float(m)]})
+
+
+def sigma_clipped_station_means(air_quality: DataFrame, k: float = 3.0) -> DataFrame:
+    """Per station, the mean AQI after repeatedly dropping values more than
+    ``k`` population standard deviations from the mean of those kept.
+
+    Readings are first reduced map-side to a per-station histogram of AQI
+    values; the iteration then runs per station on that histogram (at most
+    the number of distinct AQI values), so no station's readings are ever
+    gathered in one task.
+    """
+    rows = usable_readings(air_quality).where(F.col("aqi").isNotNull())
+    hist = rows.groupBy("station_id", "aqi").agg(F.count(F.lit(1)).alias("c"))
+    return hist.groupBy("station_id").applyInPandas(lambda pdf: _clip_station(pdf, k),
+                                                    schema=_CLIPPED)

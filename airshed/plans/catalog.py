@@ -329,3 +329,7 @@ def approx_heavy_stations(spark: SparkSession, root: str) -> DataFrame:
 
 def robust_reading_outliers(spark: SparkSession, root: str) -> DataFrame:
     return rd.robust_reading_outliers(read_tables(spark, root).air_quality)
+
+
+def sigma_clipped_station_means(spark: SparkSession, root: str) -> DataFrame:
+    return rd.sigma_clipped_station_means(read_tables(spark, root).air_quality)

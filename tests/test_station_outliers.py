@@ -36,3 +36,22 @@ def test_heavy_stations_are_the_exact_heavy_hitters(spark, data_dir):
     assert set(got) == set(counts[counts["count"] > 0.01 * n]["station_id"])
     assert all(abs(got[s] - c) <= 0.001 * n for s, c in zip(counts.station_id, counts["count"])
                if s in got)
+
+
+def test_sigma_clipping_matches_brute_force(spark, data_dir):
+    aq = read_table(spark, f"{data_dir}/odd", "air_quality")
+    rows = rd.usable_readings(aq).where("aqi is not null").select("station_id", "aqi").toPandas()
+    got = {r.station_id: r for r in rd.sigma_clipped_station_means(aq).collect()}
+    assert set(got) == set(rows["station_id"])
+    for sid, g in rows.groupby("station_id"):
+        x = g["aqi"].to_numpy(dtype="float64")
+        rounds = 0
+        while True:
+            rounds += 1
+            m, s = x.mean(), x.std()
+            if s == 0 or not (np.abs(x - m) > 3 * s).any():
+                break
+            x = x[np.abs(x - m) <= 3 * s]
+        r = got[sid]
+        assert (r.n_kept, r.n_removed, r.rounds) == (len(x), len(g) - len(x), rounds)
+        assert abs(r.clipped_mean - m) < 1e-9
