@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,32 +38,27 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be storage every executor can reach.  Only when
-    the session names none (local runs, tests) is a fresh scratch folder made
-    and set, so later ``DataFrame.checkpoint()`` calls work too.
+    On a cluster this must be storage every executor can reach, so a cluster
+    session without the setting is an error.  A local session without it gets
+    one scratch folder, kept for the life of the session.
     """
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        current = spark.sparkContext.getCheckpointDir()
         if not current:
-            spark.sparkContext.setCheckpointDir(configured)
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         # setCheckpointDir adds a unique sub-folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder all executors share")
     root = tempfile.mkdtemp(prefix="airshed-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new folder under the shared root for one run of the named job."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex[:12]}"
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local parent folder when the path is a plain local path."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
