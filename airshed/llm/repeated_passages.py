@@ -80,7 +80,7 @@ def _repeated_seeds(docs: DataFrame) -> tuple[str, int]:
     parts = size // PART_BYTES + 1
 
     def flush(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        found, (counts,) = sum_by_hash(np.concatenate(gathered), [np.ones(sum(map(len, gathered)), int)])
+        found, (counts,), _ = sum_by_hash(np.concatenate(gathered), [np.ones(sum(map(len, gathered)), int)])
         rows = [(part, found[at].tobytes(), np.minimum(counts[at], 2).astype(np.uint8).tobytes())
                 for part, at in by_part(found, parts)]
         part, hashes, counts = zip(*rows) if rows else ((), (), ())
@@ -101,7 +101,7 @@ def _repeated_seeds(docs: DataFrame) -> tuple[str, int]:
             yield flush(gathered)
 
     def store(rows: pd.DataFrame) -> pd.DataFrame:
-        found, (counts,) = sum_by_hash(np.frombuffer(b"".join(rows["seeds"]), np.uint64),
+        found, (counts,), _ = sum_by_hash(np.frombuffer(b"".join(rows["seeds"]), np.uint64),
                                        [np.frombuffer(b"".join(rows["n"]), np.uint8)])
         found = found[counts > 1]
         write_part(folder, int(rows["part"].iloc[0]), found, {})
@@ -204,12 +204,13 @@ def _neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _with_edges(matches: pa.RecordBatch | None, edge: pa.RecordBatch | None) -> pa.RecordBatch:
     """One layout for matches and for passed-on suffixes."""
-    rows = matches.num_rows if matches else 1
+    rows = 1 if matches is None else matches.num_rows
     kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-    left = edge.columns if edge else [pa.nulls(rows, k) for k in kinds]
-    right = matches.columns[1:] if matches else [pa.nulls(1, k) for k in (pa.int64(), pa.int32(), pa.int32())]
+    left = [pa.nulls(rows, k) for k in kinds] if edge is None else edge.columns
+    right = ([pa.nulls(1, k) for k in (pa.int64(), pa.int32(), pa.int32())] if matches is None
+             else matches.columns[1:])
     columns = [*left, *right]
-    if matches:
+    if matches is not None:
         columns[3] = matches.column(0)
     return pa.RecordBatch.from_arrays(columns, names=[*_NAMES, "other_id", "start", "stop"])
 
