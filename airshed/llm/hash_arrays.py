@@ -48,13 +48,15 @@ def by_part(hashes: np.ndarray, parts: int):
         yield int(part), slice(int(ends[part]), int(ends[part + 1]))
 
 
-def sum_by_hash(hashes: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Distinct sorted hashes with the sums of their columns."""
+def sum_by_hash(hashes: np.ndarray, columns: list[np.ndarray]
+                ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Distinct sorted hashes, the sums of their columns, and a place where each hash stands."""
     order = np.argsort(hashes)
     hashes = hashes[order]
-    starts = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else order
-    return hashes[starts], [np.add.reduceat(c[order].astype(np.int64), starts) if len(starts)
-                            else c.astype(np.int64) for c in columns]
+    starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+    sums = [np.add.reduceat(c[order], starts, dtype=np.int64) if len(starts) else c.astype(np.int64)
+            for c in columns]
+    return hashes[starts], sums, order[starts]
 
 
 def write_part(folder: str, part: int, hashes: np.ndarray, columns: dict[str, np.ndarray]) -> None:

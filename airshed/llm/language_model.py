@@ -29,9 +29,9 @@ from airshed.session import job_folder
 #: White space, so no word equals it.
 END = b"\n"
 #: Text behind one part of the arrays: what one task merges in memory.
-PART_BYTES = 24 << 20
+PART_BYTES = 8 << 20
 #: Tokens that a task gathers before it sends their pair counts on.
-GATHERED = 2_500_000
+GATHERED = 1_500_000
 #: Per word: occurrences, distinct words before it, and as a context: tokens
 #: after it and distinct words after it seen once, twice, and more often.
 WORD_COLUMNS = ("count", "preceded", "followed", "once", "twice", "often")
@@ -111,14 +111,12 @@ def _store_pairs(folder: str, parts: int):
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         before, token = _unpack(rows["before"], np.uint64), _unpack(rows["token"], np.uint64)
-        pair = combine(before, token)
-        _, at = np.unique(pair, return_index=True)
-        hashes, (counts,) = sum_by_hash(pair, [_unpack(rows["n"], np.uint32)])
+        hashes, (counts,), at = sum_by_hash(combine(before, token), [_unpack(rows["n"], np.uint32)])
         write_part(f"{folder}/pairs", int(rows["part"].iloc[0]), hashes, {"count": counts})
-        none, one = np.zeros(len(at), np.int64), np.ones(len(at), np.int64)
+        none, one = np.zeros(len(at), np.uint32), np.ones(len(at), np.uint32)
         as_word = [counts, one, none, none, none, none]
         as_context = [none, none, counts, counts == 1, counts == 2, counts > 2]
-        words, columns = sum_by_hash(np.concatenate((token[at], before[at])),
+        words, columns, _ = sum_by_hash(np.concatenate((token[at], before[at])),
                                      [np.concatenate(c) for c in zip(as_word, as_context)])
         found = pd.DataFrame([(part, words[at].tobytes(), np.array([c[at] for c in columns], np.uint32)
                                .tobytes()) for part, at in by_part(words, parts)],
@@ -136,7 +134,7 @@ def _store_words(folder: str):
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         packed = [np.frombuffer(c, np.uint32).reshape(len(WORD_COLUMNS), -1) for c in rows["columns"]]
-        words, columns = sum_by_hash(_unpack(rows["words"], np.uint64),
+        words, columns, _ = sum_by_hash(_unpack(rows["words"], np.uint64),
                                      list(np.concatenate(packed, axis=1)))
         columns = dict(zip(WORD_COLUMNS, columns))
         write_part(f"{folder}/words", int(rows["part"].iloc[0]), words, columns)
