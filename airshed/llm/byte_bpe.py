@@ -28,7 +28,7 @@ from airshed.llm.texts import documents, with_measures
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 #: Distinct split pieces, and token pairs, remembered by a worker before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -44,62 +44,88 @@ class ByteBpe(dict):
         super().__init__()
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values()) + 1)
+        #: The two tokens that each token's last merge joins; None for single bytes.
+        self.halves: list[tuple[int, int] | None] = [None] * len(self.tokens)
         # Reversed tokens over the reversed piece: a match that ends at a
         # position there is a token that starts at the mirrored position here.
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.tokens[rank] = token
-            if len(token) == 1 or self.merge(token) == [rank]:
+            halves = self.last_merge(token) if len(token) > 1 else [token]
+            if len(halves) == 2:
+                self.halves[rank] = ranks[halves[0]], ranks[halves[1]]
+            if len(halves) <= 2:  # else merging never makes this token
                 self.automaton.add_word(token[::-1].decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.compatible: dict[tuple[int, int], bool] = {}
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Plain merging, lowest rank first; used only on one or two tokens' bytes."""
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.tokens)), i)
-                           for i, (a, b) in enumerate(zip(parts, parts[1:])))
+    def __reduce__(self):
+        """Travels as ranks alone; each worker builds the automaton once."""
+        return ByteBpe, (self.ranks,)
+
+    def last_merge(self, token: bytes) -> list[bytes]:
+        """What is left of a token's bytes, merged lowest rank first, before the last merge."""
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            joined = [self.ranks.get(a + b, len(self.tokens)) for a, b in zip(parts, parts[1:])]
+            rank = min(joined)
             if rank == len(self.tokens):
                 break
+            at = joined.index(rank)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return parts
 
     def fits(self, left: int, right: int) -> bool:
-        """Whether merging the bytes of two tokens gives these two tokens."""
+        """Whether merging the bytes of two tokens gives these two tokens.
+
+        Undoes the merges of both, latest first, and asks at each step whether
+        the parts that meet at the border would have merged before they became
+        part of their own token.  Of equal ranks the one further left goes first.
+        """
         known = self.compatible.get((left, right))
-        if known is None:
-            if len(self.compatible) > REMEMBERED:
-                self.compatible.clear()
-            known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.compatible[left, right] = known
+        if known is not None:
+            return known
+        if len(self.compatible) > REMEMBERED:
+            self.compatible.clear()
+        a, b, never = left, right, len(self.tokens)
+        left_merges, right_merges = never, never
+        while True:
+            across = self.ranks.get(self.tokens[a] + self.tokens[b], never)
+            if across < left_merges and across <= right_merges and across < never:
+                known = False
+                break
+            if self.halves[a] and (a > b or not self.halves[b]):
+                left_merges, a = a, self.halves[a][1]
+            elif self.halves[b]:
+                right_merges, b = b, self.halves[b][0]
+            else:
+                known = True
+                break
+        self.compatible[left, right] = known
         return known
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one split piece."""
         if piece in self.ranks:
             return [self.ranks[piece]]
+        last = len(piece) - 1
         starting: list[list[int]] = [[] for _ in piece]
         for end, rank in self.automaton.iter(piece[::-1].decode("latin-1")):
-            starting[len(piece) - 1 - end].append(rank)
-        for choices in starting:
-            choices.sort(key=lambda rank: len(self.tokens[rank]))
-        # starting[i] keeps the tokens not yet tried at i, the longest last.  A
-        # position left without any is a dead end, whatever came before it.
+            starting[last - end].append(rank)  # the longest comes first
+        # Each position gives out its tokens once, however often the encoder
+        # comes back to it; one without any left is a dead end.
         path: list[int] = []
-        tried: list[list[int]] = [starting[0]]
+        tried = [iter(starting[0])]
         dead = bytearray(len(piece) + 1)
         at = 0
-        while at < len(piece):
-            choices = tried[-1]
-            while choices:
-                token = choices.pop()
+        while at <= last:
+            for token in tried[-1]:
                 end = at + len(self.tokens[token])
                 if not dead[end] and (not path or self.fits(path[-1], token)):
                     path.append(token)
                     at = end
-                    tried.append(starting[at] if at < len(piece) else [])
+                    tried.append(iter(starting[at] if at <= last else ()))
                     break
             else:
                 dead[at] = 1
@@ -132,8 +158,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep_ids: bool = True
     32-bit integers.  Null and empty texts have no ids.
     """
 
+    shared = docs.sparkSession.sparkContext.broadcast(ByteBpe(ranks))
+
     def start():
-        bpe = ByteBpe(ranks)
+        bpe = shared.value  # kept by the worker from task to task
 
         def measure(texts: list[bytes]):
             packed = [bpe.encode(t.decode()) for t in texts]
