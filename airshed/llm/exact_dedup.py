@@ -2,7 +2,7 @@
 
 Documents arrive in batches.  Each accepted batch becomes an immutable snapshot:
 its distinct texts, kept by digest, and a binary fuse filter for every small
-range of digests (about nine bits a text, built once, never changed).  Digests
+range of digests (about twelve bits a text, built once, never changed).  Digests
 of a new batch pass through the filters first.  Most new texts end there; only
 the positives are joined with the stored texts and compared byte by byte.
 Duplicates within the new batch are grouped on their own.

@@ -34,9 +34,10 @@ def whole_tokens(model: bytes) -> list[str]:
     if any(SPACE in p.lstrip(SPACE) for p in pieces):
         raise ValueError("a piece spans two words, so words cannot be counted one by one")
     words = [p for p in pieces if p.startswith(SPACE)]
-    # The encoder puts one space mark before whatever it is given.
+    # The encoder puts one space mark before whatever it is given.  It takes an
+    # empty text for nothing, but a mark alone at the end of a text is a token.
     return [w for w, ids in zip(words, encoder.encode([w[1:] for w in words], num_threads=1))
-            if len(ids) == 1]
+            if len(ids) == 1 or w == SPACE]
 
 
 class WordCounts(dict):
