@@ -23,13 +23,19 @@ DEFAULT_CONF = {
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "airshed") -> SparkSession:
-    """A local-mode session with the settings above (for tests and trials)."""
+                  app_name: str = "airshed", shared_folder: str | None = None) -> SparkSession:
+    """A local-mode session with the settings above (for tests and trials).
+
+    ``shared_folder`` becomes ``spark.checkpoint.dir``, where jobs store their
+    tables; Spark only takes that setting when a session starts.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions",
                              str(shuffle_partitions or cores))
+    if shared_folder:
+        builder = builder.config("spark.checkpoint.dir", shared_folder)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
