@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Readings carry at most a few decimals; scaling by a thousand and rounding
-#: recovers a value written with up to three decimals as an exact integer.
-UNIT_SCALE = 1_000
+#: Scaling by a million and rounding recovers a value written with up to six
+#: decimals, more than any sensor gives, as an exact integer.
+UNIT_SCALE = 1_000_000
 
 
 def r1(x: Column | str) -> Column:
@@ -26,7 +26,7 @@ def exact_units(x: Column | str, scale: int = UNIT_SCALE) -> Column:
     Summing these longs is exact and independent of row order, unlike a
     double sum, so means do not move with partitioning.  With ANSI mode on
     (Spark's default) an overflowing sum fails instead of wrapping; at the
-    default scale that takes about 10^12 readings in one group.
+    default scale that takes about 10^9 readings in one group.
     """
     c = F.col(x) if isinstance(x, str) else x
     return F.rint(c * F.lit(float(scale))).cast("long")

@@ -141,6 +141,11 @@ def co2_trend_per_city(daily: DataFrame, origin: str = "2024-01-01") -> DataFram
         F.regr_slope("aqi_mean", "x").alias("aqi_slope"))
 
 
+def _constant(column: str):
+    """Whether all values are equal; a variance may miss that by a rounding error."""
+    return F.min(column) == F.max(column)
+
+
 def co2_renewable_regression(daily: DataFrame, energy_latest: DataFrame,
                              min_pairs: int = 3) -> DataFrame:
     """Per city OLS line of daily CO2 on renewable share, with r2."""
@@ -151,12 +156,15 @@ def co2_renewable_regression(daily: DataFrame, energy_latest: DataFrame,
         F.count(F.lit(1)).alias("n_pairs"),
         F.var_pop("renewable_pct").alias("vx"),
         F.var_pop("co2_mean").alias("vy"),
-        F.regr_slope("co2_mean", "renewable_pct").alias("slope"),
-        F.regr_intercept("co2_mean", "renewable_pct").alias("intercept"),
-        F.corr("co2_mean", "renewable_pct").alias("r"))
-    return (fit.where((F.col("n_pairs") >= min_pairs) & (F.col("vx") > 0))
-            .select("city", "n_pairs", "slope", "intercept",
-                    F.when(F.col("vy") > 0, F.col("r") * F.col("r")).alias("r2")))
+        F.covar_pop("co2_mean", "renewable_pct").alias("cov"),
+        F.avg("renewable_pct").alias("mx"), F.avg("co2_mean").alias("my"),
+        _constant("renewable_pct").alias("flat_x"), _constant("co2_mean").alias("flat_y"))
+    slope = F.try_divide("cov", "vx")
+    return (fit.where((F.col("n_pairs") >= min_pairs) & ~F.col("flat_x"))
+            .select("city", "n_pairs", slope.alias("slope"),
+                    (F.col("my") - slope * F.col("mx")).alias("intercept"),
+                    F.when(~F.col("flat_y"), F.try_divide(F.col("cov") * F.col("cov"),
+                                                          F.col("vx") * F.col("vy"))).alias("r2")))
 
 
 WEATHER_METRICS = ("t2m_mean", "rh_mean", "wind_mean")
@@ -176,9 +184,12 @@ def aqi_weather_correlation(daily: DataFrame, weather: DataFrame,
     ).select("city", "aqi_mean", "m.metric", "m.v")
     pairs = stacked.where(F.col("aqi_mean").isNotNull() & F.col("v").isNotNull())
     agg = pairs.groupBy("city", "metric").agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.corr("aqi_mean", "v").alias("r"))
+        F.count(F.lit(1)).alias("n_pairs"), F.covar_pop("aqi_mean", "v").alias("cov"),
+        (F.stddev_pop("aqi_mean") * F.stddev_pop("v")).alias("spread"),
+        _constant("aqi_mean").alias("flat_x"), _constant("v").alias("flat_y"))
+    usable = (F.col("n_pairs") >= min_pairs) & ~F.col("flat_x") & ~F.col("flat_y")
     return agg.select("city", "metric", "n_pairs",
-                      F.when(F.col("n_pairs") >= min_pairs, F.col("r")).alias("r"))
+                      F.when(usable, F.try_divide("cov", "spread")).alias("r"))
 
 
 def station_bias(station_daily: DataFrame, daily: DataFrame, registry: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ a large share of all rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import hours_after, iso_date, utc_day_start_micros
@@ -29,11 +29,16 @@ def known_station_ids(station_meta: DataFrame) -> DataFrame:
     return station_meta.select("station_id").distinct().withColumn("registered", F.lit(True))
 
 
-def ingest_air_quality(air_quality: DataFrame, station_meta: DataFrame) -> DataFrame:
+def ingest_air_quality(air_quality: DataFrame, registry: DataFrame) -> DataFrame:
     """Every reading with a ``reason``: null for valid rows, else the first of
-    ``null_station``, ``unknown_station`` and ``bad_date`` that applies."""
-    typed = typed_readings(air_quality).join(known_station_ids(station_meta),
-                                             "station_id", "left")
+    ``null_station``, ``unknown_station`` and ``bad_date`` that applies.
+
+    ``registry`` has one row per station.  Read it from a stored table: adaptive
+    execution splits a station with very many readings only if the other side
+    of the join comes straight from a scan.
+    """
+    known = registry.select("station_id", F.lit(True).alias("registered"))
+    typed = typed_readings(air_quality).join(known, "station_id", "left")
     reason = (F.when(F.col("station_id").isNull(), "null_station")
               .when(F.col("registered").isNull(), "unknown_station")
               .when(F.col("date").isNull(), "bad_date"))
@@ -123,11 +128,11 @@ def station_completeness(air_quality: DataFrame, station_meta: DataFrame) -> Dat
 def unknown_station_readings(air_quality: DataFrame, station_meta: DataFrame) -> DataFrame:
     """Per unregistered station id: row counts, valid-date span and load span."""
     typed = typed_readings(air_quality).where(F.col("station_id").isNotNull())
-    unknown = typed.join(known_station_ids(station_meta), "station_id", "left_anti")
-    return unknown.groupBy("station_id").agg(
+    per_station = typed.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count("date").alias("n_valid_date"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
+    return per_station.join(known_station_ids(station_meta), "station_id", "left_anti")
 
 
 def late_arrival_summary(air_quality: DataFrame, late_after_days: int = 3) -> DataFrame:
@@ -140,41 +145,37 @@ def late_arrival_summary(air_quality: DataFrame, late_after_days: int = 3) -> Da
     rows = typed.select("date", late_micros.alias("late_micros"), hours.alias("hours"))
     # Lower median of whole hours: the smallest value whose cumulative count
     # reaches half, computed from an hours histogram per day (bounded size).
-    hist = rows.groupBy("date", "hours").agg(F.count(F.lit(1)).alias("c"))
-    from pyspark.sql import Window
+    hist = rows.groupBy("date", "hours").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.count_if(F.col("late_micros") > late_after_days * 86_400_000_000).alias("late"))
     w = Window.partitionBy("date").orderBy("hours")
-    ranked = hist.select("date", "hours", "c",
+    ranked = hist.select("date", "hours", "c", "late",
                          F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
                          F.sum("c").over(Window.partitionBy("date")).alias("n"))
-    median = (ranked.where(F.col("cum") * 2 >= F.col("n"))
-              .groupBy("date").agg(F.min("hours").alias("median_hours_late")))
-    totals = rows.groupBy("date").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("late_micros") > F.lit(late_after_days * 86_400_000_000), 1))
-        .alias("n_late"),
-        F.max("hours").alias("max_hours_late"))
-    return totals.join(median, "date").select(
-        "date", "n_rows", "n_late", "max_hours_late", "median_hours_late")
+    return ranked.groupBy("date").agg(
+        F.sum("c").alias("n_rows"), F.sum("late").alias("n_late"),
+        F.max("hours").alias("max_hours_late"),
+        F.min(F.when(F.col("cum") * 2 >= F.col("n"), F.col("hours"))).alias("median_hours_late"))
 
 
 def station_data_quality(air_quality: DataFrame) -> DataFrame:
     """Per station id: counts of bad dates, null and spiking AQI, null and NaN
     CO2, and repeated rows."""
-    raw = air_quality.where(F.col("station_id").isNotNull())
-    bad_date = iso_date("date").isNull()
-    per_row = raw.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(bad_date, 1)).alias("n_bad_date"),
-        F.count(F.when(F.col("aqi").isNull(), 1)).alias("n_null_aqi"),
-        F.count(F.when(F.col("aqi") > 500, 1)).alias("n_spike"),
-        F.count(F.when(F.col("co2_ppm").isNull(), 1)).alias("n_null_co2"),
-        F.count(F.when(F.isnan("co2_ppm"), 1)).alias("n_nan_co2"))
     # Grouping treats null as equal to null and NaN as equal to NaN.
-    distinct = (raw.groupBy("station_id", "date", "aqi", "co2_ppm", "loaded_at").count()
-                .groupBy("station_id").agg(F.count(F.lit(1)).alias("n_distinct")))
-    return per_row.join(distinct, "station_id").select(
-        "station_id", "n_rows", "n_bad_date", "n_null_aqi", "n_spike", "n_null_co2",
-        "n_nan_co2", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"))
+    distinct = (air_quality.where(F.col("station_id").isNotNull())
+                .groupBy("station_id", "date", "aqi", "co2_ppm", "loaded_at").count())
+
+    def rows_where(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    return distinct.groupBy("station_id").agg(
+        F.sum("count").alias("n_rows"),
+        rows_where(iso_date("date").isNull()).alias("n_bad_date"),
+        rows_where(F.col("aqi").isNull()).alias("n_null_aqi"),
+        rows_where(F.col("aqi") > 500).alias("n_spike"),
+        rows_where(F.col("co2_ppm").isNull()).alias("n_null_co2"),
+        rows_where(F.isnan("co2_ppm")).alias("n_nan_co2"),
+        (F.sum("count") - F.count(F.lit(1))).alias("n_repeats"))
 
 
 def dedup_readings(air_quality: DataFrame) -> DataFrame:
@@ -193,29 +194,38 @@ def city_readings(air_quality: DataFrame, station_meta: DataFrame) -> DataFrame:
     return usable_readings(air_quality).join(cities, "station_id")
 
 
-def approx_city_aqi_quantiles(air_quality: DataFrame, station_meta: DataFrame,
-                              accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, p90 and p99 of single AQI readings per city.
+def approx_city_aqi_quantiles(air_quality: DataFrame, station_meta: DataFrame) -> DataFrame:
+    """Median, p90 and p99 of single AQI readings per city.
 
-    ``percentile_approx`` keeps a bounded sketch per group and merges the
-    sketches map-side, so a city holding most readings costs no more memory
-    than any other; the rank error is at most ``n / accuracy``.
+    Readings become a histogram per station before they meet the registry, then
+    one per city.  AQI takes few distinct values, so the histograms are smaller
+    than a quantile sketch and their ranks are exact.
     """
-    rows = city_readings(air_quality, station_meta).where(F.col("aqi").isNotNull())
-    agg = rows.groupBy("city").agg(
-        F.count(F.lit(1)).alias("n_values"),
-        F.percentile_approx("aqi", [0.5, 0.9, 0.99], accuracy).alias("q"))
-    return agg.select("city", "n_values", *[F.col("q")[i].cast("long").alias(name)
-                                            for i, name in enumerate(("p50", "p90", "p99"))])
+    hist = (usable_readings(air_quality).where(F.col("aqi").isNotNull())
+            .groupBy("station_id", "aqi").agg(F.count(F.lit(1)).alias("c")))
+    per_city = city_partials(hist, station_meta).groupBy("city", "aqi").agg(F.sum("c").alias("c"))
+    w = Window.partitionBy("city")
+    upto = w.orderBy("aqi").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = per_city.select("city", "aqi", "c", F.sum("c").over(upto).alias("cum"),
+                             F.sum("c").over(w).alias("n"))
+
+    def quantile(percent: int):
+        return F.min(F.when(F.col("cum") * 100 >= F.col("n") * percent, F.col("aqi"))).alias(f"p{percent}")
 
+    return ranked.groupBy("city").agg(F.sum("c").alias("n_values"), *map(quantile, (50, 90, 99)))
 
-def approx_distinct_stations_per_city_day(air_quality: DataFrame, station_meta: DataFrame,
-                                          rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct reporting stations per city and day,
-    with the exact number of used readings."""
-    return city_readings(air_quality, station_meta).groupBy("city", "date").agg(
-        F.approx_count_distinct("station_id", rsd).alias("n_stations"),
-        F.count(F.lit(1)).alias("n_readings"))
+
+def approx_distinct_stations_per_city_day(air_quality: DataFrame,
+                                          station_meta: DataFrame) -> DataFrame:
+    """Reporting stations per city and day, with the number of used readings.
+
+    Readings are first counted per station and day, which leaves one row for
+    each station to count; that is exact and smaller than a sketch per city.
+    """
+    per_day = usable_readings(air_quality).groupBy("station_id", "date").agg(
+        F.count(F.lit(1)).alias("n"))
+    return city_partials(per_day, station_meta).groupBy("city", "date").agg(
+        F.count(F.lit(1)).alias("n_stations"), F.sum("n").alias("n_readings"))
 
 
 #: The city daily means in plain SQL (DuckDB dialect, over views named like
@@ -249,7 +259,7 @@ def heavy_stations(air_quality: DataFrame, min_share: float = 0.01) -> DataFrame
     """
     rows = air_quality.where(F.col("station_id").isNotNull())
     counts = rows.groupBy("station_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = rows.agg(F.count(F.lit(1)).alias("n_total")).withColumn("k", F.lit(1))
+    total = counts.agg(F.sum("est_rows").alias("n_total")).withColumn("k", F.lit(1))
     joined = counts.withColumn("k", F.lit(1)).join(F.broadcast(total), "k")
     return (joined.where(F.col("est_rows") > F.col("n_total") * F.lit(min_share))
             .select("station_id", "est_rows",
@@ -259,8 +269,6 @@ def heavy_stations(air_quality: DataFrame, min_share: float = 0.01) -> DataFrame
 def _weighted_median(hist: DataFrame, key: str, value: str, count: str) -> DataFrame:
     """Exact median per ``key`` of values given as (value, count) pairs: the
     middle value, or the mean of the two middle ones for an even total."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(key).orderBy(value)
     ranked = hist.select(
         key, value,
@@ -296,10 +304,10 @@ def robust_reading_outliers(air_quality: DataFrame, threshold: float = 5.0) -> D
     mad = _weighted_median(dev, "station_id", "d", "c").withColumnRenamed("median", "mad")
     stats = med.join(mad, "station_id")
     score = F.abs(F.col("aqi") - F.col("med")) / (F.lit(MAD_SCALE) * F.col("mad"))
-    return (rows.join(stats, "station_id")
-            .select("station_id", "date", "aqi", "loaded_at",
-                    F.when(F.col("mad") != 0, score).alias("score"))
-            .where(F.col("score") > threshold))
+    # The histogram is scored, not the readings, which then meet the few far values only.
+    far = (hist.join(stats, "station_id").where(F.col("mad") != 0)
+           .select("station_id", "aqi", score.alias("score")).where(F.col("score") > threshold))
+    return rows.join(far, ["station_id", "aqi"]).select("station_id", "date", "aqi", "loaded_at", "score")
 
 
 _CLIPPED = "station_id string, n_kept long, n_removed long, rounds long, clipped_mean double"

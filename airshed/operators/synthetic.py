@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.noise import keyed_between, keyed_normal
 from airshed.functions.rounding import r1
+from airshed.sources.stored import StoredTable
 
 DEFAULT_SEED = 42
 STATIONS_PER_CITY = 3
@@ -32,17 +33,23 @@ ENERGY_CLAMP = (5.0, 95.0)
 def _stations_with_base(city_profiles: DataFrame, seed: int, per_city: int) -> DataFrame:
     """Stations plus their city's ``base_aqi``.
 
-    ``src_order`` numbers stations by city then slot.  The window runs over
-    the profiles table, which has one row per city and stays small next to
-    the readings it seeds.
+    ``src_order`` numbers stations by city then slot.  Cities are numbered
+    within ranges of their first letters, and each range starts after the
+    cities before it, so no task has to hold all of them.
     """
     centres = city_profiles.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    slots = centres.select("city", "lat", "lon", "base_aqi",
-                           F.explode(F.sequence(F.lit(0), F.lit(per_city - 1))).alias("k"))
-    order = F.row_number().over(Window.orderBy("city", "k")).cast("long")
+    centres = centres.withColumn("letters", F.substring("city", 1, 2))
+    before = Window.orderBy("letters").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (centres.groupBy("letters").count()
+              .select("letters", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")))
+    place = F.row_number().over(Window.partitionBy("letters").orderBy("city"))
+    numbered = centres.withColumn("place", place).join(starts, "letters")
+    slots = numbered.select("city", "lat", "lon", "base_aqi", (F.col("start") + F.col("place") - 1).alias("number"),
+                            F.explode(F.sequence(F.lit(0), F.lit(per_city - 1))).alias("k"))
+    order = (F.col("number") * per_city + F.col("k") + 1).cast("long")
     jitter = STATION_JITTER_DEG
     return slots.select(
-        F.concat(F.lit("ST"), F.lpad(order.cast("string"), 9, "0")).alias("station_id"),
+        F.format_string("ST%09d", order).alias("station_id"),
         "city",
         (F.col("lat") + keyed_between(seed, "station-lat", -jitter, jitter,
                                       F.col("city"), F.col("k"))).alias("lat"),
@@ -62,7 +69,9 @@ def synthetic_readings(city_profiles: DataFrame, seed: int = DEFAULT_SEED,
                        per_city: int = STATIONS_PER_CITY) -> DataFrame:
     """One reading per stand-in station and day: AQI around the city's base
     level (never below the floor) and CO2 uniform in its range."""
-    stations = _stations_with_base(city_profiles, seed, per_city)
+    # Each station becomes a year of rows, so the few stations are spread out first.
+    tasks = int(city_profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stations = _stations_with_base(city_profiles, seed, per_city).repartition(tasks, "station_id")
     days = stations.select("station_id", "base_aqi",
                            F.explode(F.sequence(F.to_date(F.lit(start)),
                                                 F.to_date(F.lit(end)))).alias("date"))
@@ -92,17 +101,16 @@ def synthetic_energy(city_profiles: DataFrame, seed: int = DEFAULT_SEED,
 
 def seed_env_tables(spark: SparkSession, city_profiles: DataFrame, folder: str,
                     seed: int = DEFAULT_SEED) -> DataFrame:
-    """Write the stand-in ``station_meta``, ``air_quality`` and ``energy``
+    """Store the stand-in ``station_meta``, ``air_quality`` and ``energy``
     tables under ``folder`` (each replacing the old one) and return the row
-    count of each stored table."""
+    count of each."""
     tables = {"station_meta": synthetic_stations(city_profiles, seed),
               "air_quality": synthetic_readings(city_profiles, seed),
               "energy": synthetic_energy(city_profiles, seed)}
     counts = []
     for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
+        stored = StoredTable(spark, f"{folder.rstrip('/')}/{name}").replace(df)
+        counts.append(stored.agg(F.count(F.lit(1)).alias("n_rows"))
                       .select(F.lit(name).alias("name"), "n_rows"))
     out = counts[0]
     for c in counts[1:]:

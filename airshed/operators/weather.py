@@ -155,7 +155,11 @@ def weather_with_fallback(responses: DataFrame, seed: int = DEFAULT_SEED) -> Dat
     """Fetched rows where a usable response exists, synthetic rows for every
     day of request ranges whose attempts all failed; ``weather_source`` tells
     which."""
-    attempts = parse_attempts(responses)
+    return weather_of_attempts(parse_attempts(responses), seed)
+
+
+def weather_of_attempts(attempts: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``weather_with_fallback`` from parsed attempts, which it reads more than once."""
     fetched = flatten_attempts(latest_usable_attempts(attempts)).select(
         "city", "date", "t2m_mean", "rh_mean", "wind_mean",
         F.lit("fetched").alias("weather_source"))

@@ -1,8 +1,9 @@
 """One function per report query, each taking ``(spark, root)``.
 
 ``root`` is the folder holding the input tables as ``{name}.parquet``.  Jobs
-that store results write them under a fresh folder inside the session's
-shared ``spark.checkpoint.dir`` and return the stored table read back.
+that store results keep them in the session's shared ``spark.checkpoint.dir``,
+one place for each data set and table; the next run replaces the table or
+merges into it.  They return the stored table read back.
 """
 
 from __future__ import annotations
@@ -17,36 +18,44 @@ from airshed.operators import registry as rg
 from airshed.operators import requests as rq
 from airshed.operators import synthetic as sy
 from airshed.operators import weather as wx
+from airshed.plans import loads as inc
 from airshed.plans import report as rp
 from airshed.session import job_folder
+from airshed.sources.stored import stored_table
 from airshed.streaming import daily_means as sdm
 from airshed.sources.tables import read_tables
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = job_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _registry(spark: SparkSession, root: str) -> DataFrame:
+    """The stored station registry, one row per station."""
+    return stored_table(spark, root, "station_registry").replace(
+        rg.registry_with_checks(read_tables(spark, root).station_meta))
 
 
 def city_daily_means(spark: SparkSession, root: str) -> DataFrame:
     """Mean AQI and CO2 per city and day, stored as a table."""
     t = read_tables(spark, root)
-    return _stored(spark, rd.city_daily_means(t.air_quality, t.station_meta), "city_daily_means")
+    return stored_table(spark, root, "city_daily_means").replace(
+        rd.city_daily_means(t.air_quality, t.station_meta))
+
+
+def incremental_city_daily_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The daily means kept current load by load, a quarter of a year at a time."""
+    t = read_tables(spark, root)
+    return inc.merge_loads(t.air_quality, t.station_meta,
+                           stored_table(spark, root, "incremental_city_daily"))
 
 
 def enriched_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole report job: stages stored, counts recorded, report returned."""
-    paths = rp.run_enriched_report(spark, read_tables(spark, root),
-                                   job_folder(spark, "enriched_report"))
-    return spark.read.parquet(paths["report"])
+    folder = stored_table(spark, root, "enriched_report").path
+    return rp.run_enriched_report(spark, read_tables(spark, root), folder)["report"]
 
 
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of weather, daily means and report, from one report run."""
-    paths = rp.run_enriched_report(spark, read_tables(spark, root),
-                                   job_folder(spark, "enriched_report"))
-    return spark.read.parquet(paths["stage_row_counts"])
+    folder = stored_table(spark, root, "enriched_report").path
+    return rp.run_enriched_report(spark, read_tables(spark, root), folder)["stage_row_counts"]
 
 
 def enriched_report_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +72,8 @@ def preview_top10(spark: SparkSession, root: str) -> DataFrame:
 
 def request_reports(spark: SparkSession, root: str) -> DataFrame:
     """All stored requests' reports in one table keyed by request_id."""
-    return _stored(spark, rp.request_reports(read_tables(spark, root)), "request_reports")
+    return stored_table(spark, root, "request_reports").replace(
+        rp.request_reports(read_tables(spark, root)))
 
 
 def city_kpis_latest_energy(spark: SparkSession, root: str) -> DataFrame:
@@ -73,9 +83,8 @@ def city_kpis_latest_energy(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_report_by_month(spark: SparkSession, root: str) -> DataFrame:
     """The report stored partitioned by month (all months), read back."""
-    path = job_folder(spark, "enriched_report_by_month")
-    rp.write_report_by_month(rp.enriched_report(read_tables(spark, root)), path)
-    return spark.read.parquet(path).select(*rp.REPORT_COLUMNS, "month")
+    return rp.write_report_by_month(rp.enriched_report(read_tables(spark, root)),
+                                    stored_table(spark, root, "enriched_report_by_month"))
 
 
 def weather_from_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -86,10 +95,10 @@ def weather_from_responses(spark: SparkSession, root: str) -> DataFrame:
 def weather_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Fetched weather plus synthetic days for ranges that only failed; the
     failed ranges are stored with their reason."""
-    t = read_tables(spark, root)
-    wx.failed_ranges(wx.parse_attempts(t.weather_responses)).write.mode("overwrite") \
-        .parquet(job_folder(spark, "weather_failures"))
-    return wx.weather_with_fallback(t.weather_responses)
+    attempts = stored_table(spark, root, "weather_attempts").replace(
+        wx.parse_attempts(read_tables(spark, root).weather_responses))
+    stored_table(spark, root, "weather_failures").replace(wx.failed_ranges(attempts))
+    return wx.weather_of_attempts(attempts)
 
 
 def offline_weather(spark: SparkSession, root: str) -> DataFrame:
@@ -102,30 +111,27 @@ def weather_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     return wx.weather_fetch_health(read_tables(spark, root).weather_responses)
 
 
-def _ingest(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
-    folder = job_folder(spark, name)
-    rows.where(F.col("reason").isNull()).write.mode("overwrite").parquet(f"{folder}/typed")
-    rows.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine")
-    return spark.read.parquet(f"{folder}/typed").unionByName(
-        spark.read.parquet(f"{folder}/quarantine"))
+def _ingest(spark: SparkSession, root: str, rows: DataFrame, name: str) -> DataFrame:
+    """Store typed rows and quarantine apart, in one pass over the input."""
+    marked = rows.withColumn("valid", F.col("reason").isNull())
+    return stored_table(spark, root, name).replace(marked, "valid").drop("valid")
 
 
 def ingest_air_quality(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings and quarantine, stored apart, returned together."""
     t = read_tables(spark, root)
-    return _ingest(spark, rd.ingest_air_quality(t.air_quality, t.station_meta),
+    return _ingest(spark, root, rd.ingest_air_quality(t.air_quality, _registry(spark, root)),
                    "ingest_air_quality")
 
 
 def ingest_energy(spark: SparkSession, root: str) -> DataFrame:
     """Typed energy rows and quarantine, stored apart, returned together."""
-    return _ingest(spark, en.ingest_energy(read_tables(spark, root).energy), "ingest_energy")
+    return _ingest(spark, root, en.ingest_energy(read_tables(spark, root).energy), "ingest_energy")
 
 
 def ingest_station_meta(spark: SparkSession, root: str) -> DataFrame:
     """The station registry with registration checks, stored as a table."""
-    return _stored(spark, rg.registry_with_checks(read_tables(spark, root).station_meta),
-                   "station_registry")
+    return _registry(spark, root)
 
 
 def station_daily_means(spark: SparkSession, root: str) -> DataFrame:
@@ -152,17 +158,15 @@ def station_data_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_readings(spark: SparkSession, root: str) -> DataFrame:
     """Distinct readings with load history, stored as a table."""
-    return _stored(spark, rd.dedup_readings(read_tables(spark, root).air_quality),
-                   "dedup_readings")
+    return stored_table(spark, root, "dedup_readings").replace(
+        rd.dedup_readings(read_tables(spark, root).air_quality))
 
 
 def energy_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The energy feed merged into a stored latest-value table."""
-    path = job_folder(spark, "energy_latest")
-    merged = en.merge_latest_energy(None, read_tables(spark, root).energy)
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("city", "date", "renewable_pct", "published_at",
-                                           "n_versions")
+    table = stored_table(spark, root, "energy_latest")
+    merged = en.merge_latest_energy(table.read(), read_tables(spark, root).energy)
+    return table.replace(merged).drop("versions")
 
 
 def energy_restatements(spark: SparkSession, root: str) -> DataFrame:
@@ -299,16 +303,16 @@ def synthetic_energy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_env_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Seed the stand-in tables into a fresh folder of the shared root."""
+    """Seed the stand-in tables in the shared folder."""
     return sy.seed_env_tables(spark, read_tables(spark, root).city_profiles,
-                              job_folder(spark, "seeded_tables"))
+                              stored_table(spark, root, "seeded_tables").path)
 
 
 def _run_daily_means_stream(spark: SparkSession, root: str) -> str:
-    out = job_folder(spark, "stream_city_daily_means")
+    out = stored_table(spark, root, "stream_city_daily_means").path
     query = sdm.start_city_daily_means_stream(
-        spark, root, read_tables(spark, root).station_meta, f"{out}/tables",
-        f"{out}/checkpoint", file_glob="air_quality.parquet")
+        spark, f"{root}/air_quality.parquet", read_tables(spark, root).station_meta,
+        f"{out}/tables", f"{out}/checkpoint")
     query.awaitTermination()
     return f"{out}/tables"
 

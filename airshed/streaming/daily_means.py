@@ -20,52 +20,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import hours_after, utc_day_start_micros
-from airshed.operators.readings import (city_partials, finish_means, station_day_partials,
-                                        usable_readings)
+from airshed.operators.readings import finish_means, station_day_partials, usable_readings
 from airshed.operators.registry import station_registry
+from airshed.sources.stored import StoredTable
 from airshed.sources.tables import SCHEMAS
 
 #: A reading is late when loaded after 00:00 UTC this many days after its date.
 LATE_AFTER_DAYS = 4
 
 
-def _split(batch: DataFrame, station_meta: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(late usable readings, on-time city partial sums) of one batch."""
-    cities = station_registry(station_meta).where(F.col("city").isNotNull()) \
-        .select("station_id", "city")
-    used = usable_readings(batch).join(cities, "station_id")
+def _split(batch: DataFrame, cities: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(late usable readings, on-time city partial sums) of one batch.
+
+    On-time readings are reduced per station and day before they meet the
+    cities; late ones meet a stored table, so a busy station can be split.
+    """
+    used = usable_readings(batch)
     late = F.unix_micros("loaded_at") > utc_day_start_micros("date", LATE_AFTER_DAYS)
-    late_rows = used.where(late).select(
+    late_rows = used.where(late).join(cities, "station_id").select(
         "station_id", "date", "loaded_at",
         hours_after("loaded_at", utc_day_start_micros("date", 1)).alias("hours_late"))
-    partials = city_partials(station_day_partials(used.where(~late).drop("city")), station_meta)
-    on_time = partials.groupBy("city", "date").agg(
+    on_time = station_day_partials(used.where(~late)).join(cities, "station_id").groupBy("city", "date").agg(
         *[F.sum(c).alias(c) for c in ("aqi_units", "aqi_n", "co2_units", "co2_n", "n_readings")])
     return late_rows, on_time
 
 
 def start_city_daily_means_stream(spark: SparkSession, readings_dir: str,
                                   station_meta: DataFrame, out: str, checkpoint: str,
-                                  file_glob: str | None = None,
                                   max_files_per_trigger: int | None = None,
                                   available_now: bool = True):
-    """Start the stream over the Parquet files landing in ``readings_dir``
-    (only names matching ``file_glob`` when given); returns the
-    ``StreamingQuery``.
+    """Start the stream over the readings table ``readings_dir``, a Parquet file or a folder in
+    which files keep landing; returns the ``StreamingQuery``.
 
     ``out`` receives ``partials/`` and ``late/`` folders, one sub-folder per
-    batch.  ``checkpoint`` holds the stream's progress and must be on shared
+    batch, and the stations' cities.  ``checkpoint`` holds the stream's progress and must be on shared
     storage.
     """
     reader = spark.readStream.schema(SCHEMAS["air_quality"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(readings_dir)
+    # Spark streams a plain path only if it is a folder; a pattern may match a file too.
+    readings_dir = readings_dir.rstrip("/")
+    stream = reader.parquet(f"{readings_dir[:-1]}[{readings_dir[-1]}]")
+    cities = StoredTable(spark, f"{out}/cities").replace(
+        station_registry(station_meta).where(F.col("city").isNotNull()).select("station_id", "city"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        late_rows, on_time = _split(batch, station_meta)
+        late_rows, on_time = _split(batch, cities)
         on_time.write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
         late_rows.write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
 
