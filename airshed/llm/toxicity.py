@@ -1,6 +1,6 @@
 """Toxicity scores that do not depend on which group of people a text mentions.
 
-A logistic model over the words of a text is fitted to labelled documents.  For
+A logistic model over the words and word stems of a text is fitted to labelled documents.  For
 each of them that names a group of people, the fit also sees the same text with
 another group's name in its place, and pays for every change of score between
 the two.  A neutral mention of a group that happens to be frequent in toxic
@@ -23,6 +23,8 @@ from airshed.llm.texts import documents, id_bucket, with_measures
 SAMPLE_DOCUMENTS = 12_000
 THRESHOLD = 0.3
 BUCKETS = 1 << 18
+#: Longer words also count by their first bytes.
+STEM_BYTES = 5
 #: Words a worker remembers the weights of before it starts afresh.
 REMEMBERED = 500_000
 
@@ -45,7 +47,7 @@ def _swaps(terms: tuple[str, ...]) -> dict[bytes, list[bytes]]:
 
 
 def feature(word: bytes) -> int:
-    """The model's number for a word."""
+    """The model's number for a word or stem."""
     return zlib.crc32(word) % BUCKETS
 
 
@@ -53,6 +55,11 @@ def words_of(text: bytes) -> set[bytes]:
     return set(text.translate(LETTERS).split())
 
 
+def with_stems(words: set[bytes]) -> set[bytes]:
+    """Words and the stems of longer ones, so that unseen inflections count too."""
+    return words | {w[:STEM_BYTES] + b"-" for w in words if len(w) > STEM_BYTES}
+
+
 def training_features(texts: list[bytes], terms: tuple[str, ...] = IDENTITY_TERMS):
     """Per text: its features, and those that leave and enter when its groups are swapped."""
     swaps = _swaps(terms)
@@ -60,9 +67,9 @@ def training_features(texts: list[bytes], terms: tuple[str, ...] = IDENTITY_TERM
         words = words_of(text)
         named = words & swaps.keys()
         other = {swaps[w][zlib.crc32(text) % len(swaps[w])] for w in named}
-        kept = {feature(w) for w in words - named}
-        own = kept | {feature(w) for w in named}
-        swapped = kept | {feature(w) for w in other}
+        kept = set(map(feature, with_stems(words - named)))
+        own = kept | set(map(feature, with_stems(named)))
+        swapped = kept | set(map(feature, with_stems(other)))
         yield sorted(own), sorted(own - swapped), sorted(swapped - own)
 
 
@@ -170,7 +177,7 @@ def score_texts(docs: DataFrame, model: tuple[dict[int, float], float],
         def measure(texts: list[bytes]):
             if len(known) > REMEMBERED:
                 known.clear()
-            sums = np.array([sum(map(known.__getitem__, sorted(words_of(t)))) for t in texts], float)
+            sums = np.array([sum(map(known.__getitem__, sorted(with_stems(words_of(t))))) for t in texts], float)
             scores = np.round(1 / (1 + np.exp(-np.clip(sums + bias, -40, 40))), 6)
             return pa.array(scores), pa.array((scores >= threshold).astype(np.int32))
 
