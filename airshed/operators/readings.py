@@ -52,9 +52,9 @@ def usable_readings(air_quality: DataFrame) -> DataFrame:
             .where(F.col("station_id").isNotNull() & F.col("date").isNotNull()))
 
 
-def station_day_partials(readings: DataFrame) -> DataFrame:
-    """Exact per-(station, date) sums and counts of usable readings."""
-    return readings.groupBy("station_id", "date").agg(
+def station_day_partials(readings: DataFrame, *more_keys: str) -> DataFrame:
+    """Exact sums and counts of usable readings per station, date and ``more_keys``."""
+    return readings.groupBy("station_id", "date", *more_keys).agg(
         F.sum("aqi").alias("aqi_units"),
         F.count("aqi").alias("aqi_n"),
         F.sum(exact_units("co2_ppm")).alias("co2_units"),

@@ -16,14 +16,18 @@ from airshed.operators import energy as en
 from airshed.operators import readings as rd
 from airshed.operators import registry as rg
 from airshed.operators import requests as rq
+from airshed.operators import reviews as rv
+from airshed.operators import spatial as sp
 from airshed.operators import synthetic as sy
 from airshed.operators import weather as wx
 from airshed.plans import loads as inc
+from airshed.plans import publishing as pb
 from airshed.plans import report as rp
 from airshed.session import job_folder
 from airshed.sources.stored import stored_table
+from airshed.sources.tables import read_tables, stream_table
 from airshed.streaming import daily_means as sdm
-from airshed.sources.tables import read_tables
+from airshed.streaming import kept_tables as kept
 
 
 def _registry(spark: SparkSession, root: str) -> DataFrame:
@@ -337,3 +341,100 @@ def robust_reading_outliers(spark: SparkSession, root: str) -> DataFrame:
 
 def sigma_clipped_station_means(spark: SparkSession, root: str) -> DataFrame:
     return rd.sigma_clipped_station_means(read_tables(spark, root).air_quality)
+
+
+def publish_checked_report(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a new report if it passes its checks; returns the checks."""
+    folder = stored_table(spark, root, "checked_report").path
+    return pb.publish_checked_report(spark, read_tables(spark, root), folder)
+
+
+def report_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """Write all requested reports and log what each run counted."""
+    return pb.log_report_runs(spark, read_tables(spark, root), stored_table(spark, root, "report_runs").path)
+
+
+def city_weekly_summary(spark: SparkSession, root: str) -> DataFrame:
+    return rv.city_weekly_summary(_daily(spark, root))
+
+
+def city_day_revisions(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return rv.city_day_revisions(t.air_quality, t.station_meta)
+
+
+def weather_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return rv.weather_backfill_plan(_daily(spark, root), wx.weather_from_responses(t.weather_responses),
+                                    t.station_meta)
+
+
+def weather_adjusted_aqi(spark: SparkSession, root: str) -> DataFrame:
+    return rv.weather_adjusted_aqi(_daily(spark, root),
+                                   wx.weather_from_responses(read_tables(spark, root).weather_responses))
+
+
+def nearest_station_per_city(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return sp.nearest_station_per_city(t.city_profiles, t.station_meta)
+
+
+def colocated_station_groups(spark: SparkSession, root: str) -> DataFrame:
+    return sp.colocated_station_groups(read_tables(spark, root).station_meta)
+
+
+def regional_aqi_idw(spark: SparkSession, root: str) -> DataFrame:
+    t = read_tables(spark, root)
+    return sp.regional_aqi_idw(t.city_profiles, t.station_meta, rd.station_daily_means(t.air_quality))
+
+
+def nearby_city_aqi_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return sp.nearby_city_aqi_correlation(read_tables(spark, root).city_profiles, _daily(spark, root))
+
+
+def _follow(spark: SparkSession, root: str, job: str, merge: kept.Merge,
+            batch_rows: kept.Merge | None = None, source: str = "air_quality"):
+    """Stream a table into the job's stored table until all its files are read."""
+    table = stored_table(spark, root, job)
+    kept.follow(stream_table(spark, f"{root}/{source}.parquet", source), table.path,
+                kept.merge_into(table, merge, batch_rows)).awaitTermination()
+    return table
+
+
+def stream_load_hour_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and unusable readings per hour of load time."""
+    return _follow(spark, root, "stream_load_hour_counts", kept.load_hour_counts).read()
+
+
+def stream_station_latest_reading(spark: SparkSession, root: str) -> DataFrame:
+    """The latest reading of each station."""
+    return _follow(spark, root, "stream_station_latest_reading", kept.latest_readings).read()
+
+
+def stream_aqi_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Station-days above the unhealthy threshold, each raised once."""
+    alerts = _follow(spark, root, "stream_aqi_alerts", kept.station_day_alerts, kept.new_alerts).read()
+    cities = rg.station_registry(read_tables(spark, root).station_meta).select("station_id", "city")
+    return alerts.join(cities, "station_id", "left").select(
+        "station_id", "date", "city", "max_aqi", "first_loaded_at")
+
+
+def stream_dedup_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The readings without deliveries repeated within eight days."""
+    return kept.rows_of_batches(_follow(spark, root, "stream_dedup_readings", kept.recent_deliveries,
+                                        kept.first_deliveries))
+
+
+def stream_weather_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Daily weather of the latest usable attempt per range; failed attempts are logged."""
+    return kept.attempt_days(_follow(spark, root, "stream_weather_upsert", kept.latest_attempts,
+                                     kept.failed_attempts, "weather_responses"))
+
+
+def stream_unknown_station_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Readings from missing or unregistered stations; all others are passed on."""
+    folder = stored_table(spark, root, "stream_unknown_station_quarantine").path
+    registry = _registry(spark, root)
+    kept.follow(stream_table(spark, f"{root}/air_quality.parquet", "air_quality"), folder,
+                kept.split_by_station(folder, registry)).awaitTermination()
+    return kept.split_readings(registry, folder, quarantined=True)

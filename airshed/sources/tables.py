@@ -51,6 +51,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, path: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the table ``name`` from a Parquet file or a folder in which files keep landing."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # Spark streams a plain path only if it is a folder; a pattern may match a file too.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 @dataclass(frozen=True)
 class Tables:
     """The six input tables of one data set."""

@@ -23,7 +23,7 @@ from airshed.functions.dates import hours_after, utc_day_start_micros
 from airshed.operators.readings import finish_means, station_day_partials, usable_readings
 from airshed.operators.registry import station_registry
 from airshed.sources.stored import StoredTable
-from airshed.sources.tables import SCHEMAS
+from airshed.sources.tables import stream_table
 
 #: A reading is late when loaded after 00:00 UTC this many days after its date.
 LATE_AFTER_DAYS = 4
@@ -56,12 +56,7 @@ def start_city_daily_means_stream(spark: SparkSession, readings_dir: str,
     batch, and the stations' cities.  ``checkpoint`` holds the stream's progress and must be on shared
     storage.
     """
-    reader = spark.readStream.schema(SCHEMAS["air_quality"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # Spark streams a plain path only if it is a folder; a pattern may match a file too.
-    readings_dir = readings_dir.rstrip("/")
-    stream = reader.parquet(f"{readings_dir[:-1]}[{readings_dir[-1]}]")
+    stream = stream_table(spark, readings_dir, "air_quality", max_files_per_trigger)
     cities = StoredTable(spark, f"{out}/cities").replace(
         station_registry(station_meta).where(F.col("city").isNotNull()).select("station_id", "city"))
 
