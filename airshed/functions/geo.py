@@ -17,8 +17,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dlat = p2 - p1
     dlon = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    a = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
-    return F.lit(2 * radius_km) * F.asin(F.sqrt(a))
+    # Rounding may lift opposite points above 1; a missing coordinate stays null.
+    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.when(a > 1, 1.0).otherwise(a)))
 
 
 def unit_vector(lat: Column, lon: Column) -> list[Column]:

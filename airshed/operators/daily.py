@@ -10,10 +10,8 @@ city sends a third of all readings.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from airshed.functions.aqi import aqi_category
 from airshed.functions.dates import iso_date, month_start
@@ -208,31 +206,24 @@ def station_bias(station_daily: DataFrame, daily: DataFrame, registry: DataFrame
 
 SMOOTHING_ALPHA = 0.3
 
-_SMOOTHED = T.StructType([
-    T.StructField("city", T.StringType()), T.StructField("date", T.DateType()),
-    T.StructField("aqi_mean", T.DoubleType()), T.StructField("smoothed", T.DoubleType())])
-
-
-def _smooth_city(pdf: pd.DataFrame, alpha: float) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    out, s = [], None
-    for v in pdf["aqi_mean"].to_numpy():
-        if v == v and v is not None:  # not NaN / null
-            s = v if s is None else alpha * v + (1 - alpha) * s
-        out.append(s)
-    pdf = pdf.assign(smoothed=pd.Series(out, index=pdf.index, dtype="float64"))
-    return pdf[["city", "date", "aqi_mean", "smoothed"]]
-
 
 def daily_aqi_smoothing(daily: DataFrame, alpha: float = SMOOTHING_ALPHA) -> DataFrame:
     """Exponentially smoothed daily AQI per city.
 
-    The recursion is sequential within a city, so it runs as a grouped
-    pandas function: one group is one city's daily series (bounded by the
-    calendar), shipped as an Arrow batch.
+    Each value depends on the one before, so a city's days are folded in order;
+    they are few, however many readings lie behind them.
     """
-    return daily.select("city", "date", "aqi_mean").groupBy("city").applyInPandas(
-        lambda pdf: _smooth_city(pdf, alpha), schema=_SMOOTHED)
+    def step(done, day):
+        last, value = F.element_at(done, -1)["smoothed"], day["aqi_mean"]
+        smoothed = F.coalesce(F.lit(alpha) * value + F.lit(1 - alpha) * last, value, last)
+        return F.concat(done, F.array(F.struct(day["date"].alias("date"), value.alias("aqi_mean"),
+                                               smoothed.alias("smoothed"))))
+
+    start = F.expr("array(struct(cast(null as date) as date, cast(null as double) as aqi_mean, "
+                   "cast(null as double) as smoothed))")
+    days = daily.groupBy("city").agg(F.array_sort(F.collect_list(F.struct("date", "aqi_mean"))).alias("days"))
+    return (days.select("city", F.inline(F.aggregate("days", start, step)))
+            .where(F.col("date").isNotNull()))
 
 
 def city_series_interpolation(daily: DataFrame) -> DataFrame:

@@ -125,23 +125,25 @@ def nearby_city_aqi_correlation(city_profiles: DataFrame, daily: DataFrame, km:
 def smallest_linked(links: DataFrame) -> DataFrame:
     """The smallest node (``group``) that each ``node`` of the links (``a``, ``b``) reaches.
 
-    Nodes take over the smallest group among their neighbours, then the group of
-    that group, until nothing changes.  Each round is checkpointed.
+    In each round every node moves to its first neighbour in hashed order, and on
+    to that one's, and the links between the places reached go on to the next
+    round.  Hashing keeps chains short, so few rounds are needed.
     """
     checkpoint_root(links.sparkSession)
-    both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(
-        links.select("b", "a")).distinct().checkpoint()
-    groups = both.select("node").distinct().withColumn("group", F.col("node"))
-    while True:
-        beside = (both.join(groups.withColumnRenamed("node", "other"), "other")
-                  .groupBy("node").agg(F.min("group").alias("beside")))
-        hooked = groups.join(beside, "node").select(
-            "node", F.col("group").alias("before"), F.least("group", "beside").alias("via"))
-        following = hooked.select(F.col("node").alias("via"), F.col("via").alias("group"))
-        found = hooked.join(following, "via").select("node", "before", "group").checkpoint()
-        groups = found.drop("before")
-        if found.where(F.col("group") != F.col("before")).isEmpty():
-            return groups
+    a, b = [F.struct(F.xxhash64(end).alias("order"), F.col(end).alias("name")) for end in ("a", "b")]
+    links = links.select(a.alias("a"), b.alias("b")).union(links.select(b, a)).distinct().checkpoint()
+    groups = links.select(F.col("a").alias("node")).distinct().withColumn("place", F.col("node"))
+    while not links.isEmpty():
+        first = links.groupBy("a").agg(F.min("b").alias("b")).select(
+            F.col("a").alias("place"), F.least("a", "b").alias("next"))
+        onward = first.select(F.col("place").alias("next"), F.col("next").alias("to"))
+        moves = first.join(onward, "next").select("place", "to").checkpoint()
+        groups = groups.join(moves, "place", "left").select("node", F.coalesce("to", "place").alias("place"))
+        links = (links.join(moves.toDF("a", "from_a"), "a").join(moves.toDF("b", "from_b"), "b")
+                 .select(F.col("from_a").alias("a"), F.col("from_b").alias("b"))
+                 .where(F.col("a") != F.col("b")).distinct().checkpoint())
+    names = groups.groupBy("place").agg(F.min("node.name").alias("group"))
+    return groups.join(names, "place").select(F.col("node.name").alias("node"), "group")
 
 
 def colocated_station_groups(station_meta: DataFrame, km: float = 0.5) -> DataFrame:

@@ -1,12 +1,14 @@
 """The daily report from raw tables made up here, against values worked out by hand."""
 
+import dataclasses
 import datetime as dt
 
 import pytest
 
 from airshed.operators.kpis import with_kpis
-from airshed.plans import catalog
-from airshed.sources.tables import SCHEMAS
+from airshed.plans import catalog, publishing
+from airshed.sources.stored import StoredTable
+from airshed.sources.tables import SCHEMAS, read_tables
 
 FIRST = dt.date(2024, 1, 1)
 DAYS = [FIRST + dt.timedelta(i) for i in range(10)]
@@ -116,3 +118,26 @@ def test_loads_and_streams_end_in_the_daily_means(spark, folder):
         # Loaded on the 12th: days before the 8th are late.
         assert sorted(r.date.day for r in on_time) == [8, 9, 10]
         assert len(late) == 15 and min(r.hours_late for r in late) == 96
+
+
+def test_only_sound_reports_are_published(spark, folder, tmp_path):
+    tables, out = read_tables(spark, folder), str(tmp_path)
+    checks = publishing.publish_checked_report(spark, tables, out).collect()
+    assert {r.check_name: r.n_bad for r in checks} == {
+        "empty_report": 0, "lost_city_day": 0, "repeated_city_day": 1, "missing_energy": 1,
+        "impossible_energy": 0, "missing_weather": 11, "out_of_range": 0}
+    assert {r.check_name for r in checks if r.blocking} == {"empty_report", "lost_city_day"}
+    assert all(r.published for r in checks)
+    nothing = dataclasses.replace(tables, air_quality=tables.air_quality.limit(0))
+    checks = publishing.publish_checked_report(spark, nothing, out).collect()
+    assert {r.check_name for r in checks if r.n_bad} == {"empty_report"} and not any(r.published for r in checks)
+    assert StoredTable(spark, f"{out}/published").read().count() == 11
+
+
+def test_report_runs_are_logged(spark, folder, tmp_path):
+    for _ in range(2):
+        added = publishing.log_report_runs(spark, read_tables(spark, folder), str(tmp_path)).orderBy("request_id").collect()
+        assert [(r.cities, r.weather_rows, r.city_daily_rows, r.output_rows) for r in added] == [
+            (" X ,,X", 0, 3, 3), ("Nowhere", 0, 0, 0)]
+        assert spark.read.parquet(added[0].output_path).count() == 3
+    assert spark.read.parquet(f"{tmp_path}/log").count() == 4
