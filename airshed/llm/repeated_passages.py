@@ -9,6 +9,10 @@ moves.  The rest are sorted by their words across the cluster.  Each suffix is
 compared with its neighbours from other documents, and the match is extended to
 the left and to the right.
 
+Where many documents share a seed, a longer match may stand further away in the
+order.  Suffixes that this can concern are looked up by each whole passage of 50
+words around their seed instead, so no passage is missed.
+
 Words are runs of characters other than ASCII white space, with A-Z as a-z.
 """
 
@@ -147,24 +151,35 @@ def _packed(rows: np.ndarray) -> pa.Array:
     return pa.array([data[i:i + 4 * REACH] for i in range(0, len(data), 4 * REACH)], pa.binary())
 
 
+def _unpacked(rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.to_pylist()), np.uint32).reshape(-1, REACH)
+
+
 def _common(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Equal words at the start of two rows."""
     differ = np.concatenate((left != right, np.ones((len(left), 1), bool)), axis=1)
     return differ.argmax(1)
 
 
+_MATCH = "doc_id long, other_id long, start int, stop int"
+#: Stands for a missing id where ids are compared.
+_NO_ID = np.iinfo(np.int64).min
+
+
 def _compare(rows: pa.Table) -> pa.RecordBatch:
-    """Matches of sorted suffixes with their neighbours from other documents."""
-    seed, _, _, _, place, room_after, room_ahead = (
-        None if i in (1, 2, 3) else rows.column(i).to_numpy() for i in range(7))
+    """Matches of sorted suffixes with their neighbours from other documents.
+
+    Also returns, as rows with nothing but ``open_seed``, the seeds of which some
+    suffix may have a longer match beyond the neighbours it was compared with.
+    """
+    seed, place, room_after, room_ahead = (rows.column(i).to_numpy() for i in (0, 4, 5, 6))
     ids = rows.column(3).combine_chunks()
-    document = ids.fill_null(np.iinfo(np.int64).min).to_numpy()
-    after, ahead = (np.frombuffer(b"".join(rows.column(i).to_pylist()), np.uint32)
-                    .reshape(-1, REACH) for i in (1, 2))
+    document = ids.fill_null(_NO_ID).to_numpy()
+    after, ahead = _unpacked(rows.column(1)), _unpacked(rows.column(2))
     new = np.flatnonzero(np.concatenate(([True], (seed[1:] != seed[:-1]) | (document[1:] != document[:-1]))))
     run = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(seed))))
     stops = np.append(new[1:], len(seed)) - 1
-    found = []
+    found, whole = [], np.zeros(len(seed), bool)
     for hop in [h for n in range(1, NEIGHBOURS + 1) for h in (-n, n)]:
         other_run = run + hop
         mine = np.flatnonzero((other_run >= 0) & (other_run < len(new)))
@@ -174,45 +189,68 @@ def _compare(rows: pa.Table) -> pa.RecordBatch:
         mine, other = mine[same], other[same]
         right = np.minimum(_common(after[mine], after[other]), np.minimum(room_after[mine], room_after[other]))
         left = np.minimum(_common(ahead[mine], ahead[other]), np.minimum(room_ahead[mine], room_ahead[other]))
+        whole[mine[(right == room_after[mine]) & (left == room_ahead[mine])]] = True
         long = left + right + SEED_WORDS >= PASSAGE_WORDS
         found.append(np.array([mine, other, place[mine] - left, place[mine] + SEED_WORDS + right])[:, long])
     mine, other, start, stop = np.concatenate(found, axis=1)
-    return pa.RecordBatch.from_arrays([ids.take(pa.array(mine)), ids.take(pa.array(other)),
-                                       pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))],
-                                      names=["doc_id", "other_id", "start", "stop"])
+    # A seed has been compared in full if its suffixes are all here, few, and each is a run.
+    first = np.flatnonzero(np.concatenate(([True], seed[1:] != seed[:-1])))
+    last = np.append(first[1:], len(seed)) - 1
+    unsure = (last - first > NEIGHBOURS) | (last - first > run[last] - run[first])
+    unsure[[0, -1]] = True
+    opened = seed[first[unsure & ~np.logical_and.reduceat(whole, first)]]
+    columns = [ids.take(pa.array(mine)), ids.take(pa.array(other)),
+               pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))]
+    return pa.RecordBatch.from_arrays(
+        [pa.concat_arrays([c, pa.nulls(len(opened), c.type)]) for c in columns]
+        + [pa.concat_arrays([pa.nulls(len(mine), pa.int64()), pa.array(opened)])],
+        names=["doc_id", "other_id", "start", "stop", "open_seed"])
 
 
-_MATCH = "doc_id long, other_id long, start int, stop int"
+def _neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the suffixes of a sorted partition."""
+    last = None
+    for batch in batches:
+        if batch.num_rows:
+            # Some rows of the previous batch stay, so neighbours meet across batches.
+            yield _compare(pa.Table.from_batches([last, batch] if last else [batch]))
+            last = batch.slice(max(0, batch.num_rows - 64))
 
 
-def _neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare a sorted partition; also pass on its outermost suffixes, whose neighbours are elsewhere."""
-    last, first = None, None
+def _passages_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash and first word of each passage of PASSAGE_WORDS that holds a suffix's seed."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        first = first or batch.slice(0, 1)
-        # Some rows of the previous batch stay, so neighbours meet across batches.
-        rows = pa.Table.from_batches([last, batch] if last else [batch])
-        matches = _compare(rows)
-        yield _with_edges(matches, None)
-        last = batch.slice(max(0, batch.num_rows - 64))
-    if first:
-        yield _with_edges(None, first)
-        yield _with_edges(None, last.slice(last.num_rows - 1))
-
-
-def _with_edges(matches: pa.RecordBatch | None, edge: pa.RecordBatch | None) -> pa.RecordBatch:
-    """One layout for matches and for passed-on suffixes."""
-    rows = 1 if matches is None else matches.num_rows
-    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-    left = [pa.nulls(rows, k) for k in kinds] if edge is None else edge.columns
-    right = ([pa.nulls(1, k) for k in (pa.int64(), pa.int32(), pa.int32())] if matches is None
-             else matches.columns[1:])
-    columns = [*left, *right]
-    if matches is not None:
-        columns[3] = matches.column(0)
-    return pa.RecordBatch.from_arrays(columns, names=[*_NAMES, "other_id", "start", "stop"])
+        seed = batch.column(0).to_numpy().view(np.uint64)
+        after, ahead = _unpacked(batch.column(1)), _unpacked(batch.column(2))
+        place, room_after, room_ahead = (batch.column(i).to_numpy() for i in (4, 5, 6))
+        # Hashes of the first 0, 1, 2, ... words after the seed, and of those ahead of it.
+        right, left = [np.zeros(len(seed), np.uint64)], [seed]
+        for n in range(REACH):
+            right.append(combine(right[-1], after[:, n].astype(np.uint64)))
+            left.append(combine(left[-1], ahead[:, n].astype(np.uint64)))
+        for n in range(REACH + 1):
+            at = np.flatnonzero((room_ahead >= n) & (room_after >= REACH - n))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(combine(left[n], right[REACH - n])[at].view(np.int64)),
+                 batch.column(3).take(pa.array(at)), pa.array((place[at] - n).astype(np.int32))],
+                names=["passage", "doc_id", "start"])
+
+
+def _far_matches(suffixes: DataFrame, seeds_left: DataFrame) -> DataFrame:
+    """Passages of PASSAGE_WORDS around the given seeds that other documents have too."""
+    spark = suffixes.sparkSession
+    path = job_folder(spark, "passages_around_seeds")
+    (suffixes.join(seeds_left, "seed", "left_semi").select(_NAMES)
+     .mapInArrow(_passages_around, "passage long, doc_id long, start int").write.parquet(path))
+    around = spark.read.parquet(path)
+    document = F.coalesce("doc_id", F.lit(_NO_ID))
+    path = job_folder(spark, "shared_passages")
+    (around.groupBy("passage").agg(F.min(document).alias("least"), F.max(document).alias("most"))
+     .filter("least < most").write.parquet(path))
+    other = F.when(document == F.col("least"), F.col("most")).otherwise(F.col("least"))
+    return around.join(spark.read.parquet(path), "passage").select(
+        "doc_id", F.nullif(other, F.lit(_NO_ID)).alias("other_id"), "start",
+        (F.col("start") + PASSAGE_WORDS).alias("stop"))
 
 
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -228,18 +266,16 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     folder, parts = _repeated_seeds(docs)
     path = job_folder(spark, "suffixes")
     _suffixes(docs, folder, parts).write.parquet(path)
+    suffixes = spark.read.parquet(path)
     order = ["seed", "after", "ahead", "doc_id", "place"]
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = spark.read.parquet(path).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     path = job_folder(spark, "suffix_matches")
-    ordered.mapInArrow(_neighbour_matches, f"{SUFFIX}, other_id long, start int, stop int").write.parquet(path)
+    (suffixes.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+     .mapInArrow(_neighbour_matches, f"{_MATCH}, open_seed long").write.parquet(path))
     found = spark.read.parquet(path)
-    # Two suffixes of each partition remain to be compared across its borders.
-    borders = (found.filter("start is null").select(_NAMES).repartition(1).sortWithinPartitions(*order)
-               .mapInArrow(lambda batches: (_compare(pa.Table.from_batches([b])) for b in batches
-                                            if b.num_rows), _MATCH))
-    matches = found.filter("start is not null").select("doc_id", "other_id", "start", "stop").unionByName(borders)
-    return join_passages(matches)
+    seeds_left = found.filter("open_seed is not null").select(F.col("open_seed").alias("seed")).distinct()
+    near = found.filter("open_seed is null").drop("open_seed")
+    return join_passages(near.unionByName(_far_matches(suffixes, seeds_left)))
 
 
 def join_passages(matches: DataFrame) -> DataFrame:

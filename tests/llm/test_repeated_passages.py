@@ -28,3 +28,25 @@ def test_planted_passages_are_found_and_others_are_not(spark):
 
 def test_empty_table(spark):
     assert find_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passages_match_comparing_all_runs_of_words(spark):
+    """Many documents share 45 words; only some share enough words around them."""
+    draw = random.Random(8)
+    words = lambda n: [f"w{draw.randrange(10 ** 9)}" for _ in range(n)]
+    common, before, behind = words(45), words(20), words(20)
+    made = {}
+    for doc_id in range(150):
+        left, right = draw.choice([0, 0, 0, 1, 2, 3, 4, 6, 12]), draw.choice([0, 0, 0, 1, 2, 3, 4, 6, 12])
+        made[doc_id] = words(draw.randrange(30)) + before[20 - left:] + common + behind[:right] + words(draw.randrange(30))
+    made[200] = (words(3) + before + common) * 2  # repeats itself
+    made[201] = common * 90
+    having = {}
+    for doc_id, text in made.items():
+        for at in range(len(text) - 49):
+            having.setdefault(tuple(text[at:at + 50]), set()).add(doc_id)
+    want = {(doc_id, place) for doc_id, text in made.items() for at in range(len(text) - 49)
+            if len(having[tuple(text[at:at + 50])]) > 1 for place in range(at, at + 50)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in made.items()], "doc_id long, text string")
+    got = find_repeated_passages(docs.repartition(5)).collect()
+    assert {(r.doc_id, place) for r in got for place in range(r.start, r.stop)} == want
