@@ -10,8 +10,9 @@ compared with its neighbours from other documents, and the match is extended to
 the left and to the right.
 
 Where many documents share a seed, a longer match may stand further away in the
-order.  Suffixes that this can concern are looked up by each whole passage of 50
-words around their seed instead, so no passage is missed.
+order.  Suffixes that this can concern are also matched by each whole passage of
+50 words around their seed, within the task or, for seeds that fill a task or
+lie on its border, across the cluster.  So no passage is missed.
 
 Words are runs of characters other than ASCII white space, with A-Z as a-z.
 """
@@ -19,6 +20,7 @@ Words are runs of characters other than ASCII white space, with A-Z as a-z.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -43,6 +45,8 @@ PART_BYTES = 96 << 20
 GATHERED = 2_000_000
 #: Neighbours from other documents that a suffix is compared with, on either side.
 NEIGHBOURS = 3
+#: Sorted suffixes that a task compares at once, about.
+COMPARED = 100_000
 
 SUFFIX = ("seed long, after binary, ahead binary, doc_id long, place int, "
           "room_after int, room_ahead int")
@@ -166,16 +170,34 @@ _MATCH = "doc_id long, other_id long, start int, stop int"
 _NO_ID = np.iinfo(np.int64).min
 
 
-def _compare(rows: pa.Table) -> pa.RecordBatch:
-    """Matches of sorted suffixes with their neighbours from other documents.
+class Suffixes:
+    """The columns of some suffixes as arrays."""
 
-    Also returns, as rows with nothing but ``open_seed``, the seeds of which some
-    suffix may have a longer match beyond the neighbours it was compared with.
-    """
-    seed, place, room_after, room_ahead = (rows.column(i).to_numpy() for i in (0, 4, 5, 6))
-    ids = rows.column(3).combine_chunks()
-    document = ids.fill_null(_NO_ID).to_numpy()
-    after, ahead = _unpacked(rows.column(1)), _unpacked(rows.column(2))
+    def __init__(self, rows: pa.Table | pa.RecordBatch):
+        self.seed, self.place, self.room_after, self.room_ahead = (
+            rows.column(i).to_numpy() for i in (0, 4, 5, 6))
+        self.after, self.ahead = _unpacked(rows.column(1)), _unpacked(rows.column(2))
+        self.document = rows.column(3).fill_null(_NO_ID).to_numpy()
+
+    def passages(self, picked: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Hashes of the passages of PASSAGE_WORDS that hold a seed.
+
+        Gives the number of words ahead of the seed, and which of the picked
+        suffixes have room for such a passage, each with its hash.
+        """
+        # Hashes of the first 0, 1, 2, ... words after the seed, and of those ahead of it.
+        right, left = [np.zeros(len(picked), np.uint64)], [self.seed[picked].view(np.uint64)]
+        for n in range(REACH):
+            right.append(combine(right[-1], self.after[picked, n].astype(np.uint64)))
+            left.append(combine(left[-1], self.ahead[picked, n].astype(np.uint64)))
+        for n in range(REACH + 1):
+            room = (self.room_ahead[picked] >= n) & (self.room_after[picked] >= REACH - n)
+            yield n, picked[room], combine(left[n], right[REACH - n])[room]
+
+
+def _near_matches(rows: Suffixes) -> tuple[np.ndarray, np.ndarray]:
+    """Matches of sorted suffixes with their neighbours, and which suffixes match as far as they reach."""
+    seed, document = rows.seed, rows.document
     new = np.flatnonzero(np.concatenate(([True], (seed[1:] != seed[:-1]) | (document[1:] != document[:-1]))))
     run = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(seed))))
     stops = np.append(new[1:], len(seed)) - 1
@@ -187,53 +209,91 @@ def _compare(rows: pa.Table) -> pa.RecordBatch:
         other = (stops if hop < 0 else new)[other_run[mine]]
         same = (seed[mine] == seed[other]) & (document[mine] != document[other])
         mine, other = mine[same], other[same]
-        right = np.minimum(_common(after[mine], after[other]), np.minimum(room_after[mine], room_after[other]))
-        left = np.minimum(_common(ahead[mine], ahead[other]), np.minimum(room_ahead[mine], room_ahead[other]))
-        whole[mine[(right == room_after[mine]) & (left == room_ahead[mine])]] = True
+        right, left = (np.minimum(_common(words[mine], words[other]), np.minimum(room[mine], room[other]))
+                       for words, room in ((rows.after, rows.room_after), (rows.ahead, rows.room_ahead)))
+        whole[mine[(right == rows.room_after[mine]) & (left == rows.room_ahead[mine])]] = True
         long = left + right + SEED_WORDS >= PASSAGE_WORDS
-        found.append(np.array([mine, other, place[mine] - left, place[mine] + SEED_WORDS + right])[:, long])
-    mine, other, start, stop = np.concatenate(found, axis=1)
-    # A seed has been compared in full if its suffixes are all here, few, and each is a run.
-    first = np.flatnonzero(np.concatenate(([True], seed[1:] != seed[:-1])))
-    last = np.append(first[1:], len(seed)) - 1
-    unsure = (last - first > NEIGHBOURS) | (last - first > run[last] - run[first])
-    unsure[[0, -1]] = True
-    opened = seed[first[unsure & ~np.logical_and.reduceat(whole, first)]]
-    columns = [ids.take(pa.array(mine)), ids.take(pa.array(other)),
+        found.append(np.array([document[mine], document[other], rows.place[mine] - left,
+                               rows.place[mine] + SEED_WORDS + right])[:, long])
+    return np.concatenate(found, axis=1), whole
+
+
+def _crowd_matches(rows: Suffixes, picked: np.ndarray) -> np.ndarray:
+    """Matches among the picked suffixes, wherever they stand, by the passages around their seeds."""
+    most, least = np.full(len(rows.seed), -1), np.full(len(rows.seed), REACH)
+    partner = np.zeros(len(rows.seed), np.int64)
+    for n, at, passages in rows.passages(picked):
+        if not len(at):
+            continue
+        order = np.argsort(passages)
+        at, passages = at[order], passages[order]
+        starts = np.flatnonzero(np.concatenate(([True], passages[1:] != passages[:-1])))
+        sizes, document = np.diff(np.append(starts, len(at))), rows.document[at]
+        low, high = (np.repeat(pick.reduceat(document, starts), sizes) for pick in (np.minimum, np.maximum))
+        shared = low < high
+        at = at[shared]
+        partner[at] = np.where(document == low, high, low)[shared]
+        most[at], least[at] = n, np.minimum(least[at], n)
+    at = np.flatnonzero(most >= 0)
+    return np.array([rows.document[at], partner[at], rows.place[at] - most[at],
+                     rows.place[at] - least[at] + PASSAGE_WORDS])
+
+
+def _compare(table: pa.Table, cut_before: bool, cut_after: bool) -> pa.RecordBatch:
+    """Matches among sorted suffixes.
+
+    ``cut_before`` and ``cut_after`` tell whether suffixes of the first and last
+    seed may be elsewhere.  Such a seed comes back in a row with nothing but
+    ``open_seed``, unless its suffixes match as far as they reach.
+    """
+    rows = Suffixes(table)
+    near, whole = _near_matches(rows)
+    first = np.flatnonzero(np.concatenate(([True], rows.seed[1:] != rows.seed[:-1])))
+    sizes = np.diff(np.append(first, len(rows.seed)))
+    unsure = ~np.logical_and.reduceat(whole, first)
+    cut = np.zeros(len(first), bool)
+    cut[0] |= cut_before
+    cut[-1] |= cut_after
+    # Two suffixes are always neighbours.
+    crowd = _crowd_matches(rows, np.flatnonzero(np.repeat(unsure & ~cut & (sizes > 2), sizes)))
+    opened = rows.seed[first[unsure & cut]]
+    document, other, start, stop = np.concatenate((near, crowd), axis=1)
+    columns = [pa.array(document, mask=document == _NO_ID), pa.array(other, mask=other == _NO_ID),
                pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))]
     return pa.RecordBatch.from_arrays(
         [pa.concat_arrays([c, pa.nulls(len(opened), c.type)]) for c in columns]
-        + [pa.concat_arrays([pa.nulls(len(mine), pa.int64()), pa.array(opened)])],
+        + [pa.concat_arrays([pa.nulls(len(document), pa.int64()), pa.array(opened)])],
         names=["doc_id", "other_id", "start", "stop", "open_seed"])
 
 
-def _neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the suffixes of a sorted partition."""
-    last = None
+def _sorted_matches(batches: Iterator[pa.RecordBatch], compared: int) -> Iterator[pa.RecordBatch]:
+    """Compare the suffixes of a sorted partition, as far as possible with all of a seed at once."""
+    held, rows, cut = [], 0, True
     for batch in batches:
-        if batch.num_rows:
-            # Some rows of the previous batch stay, so neighbours meet across batches.
-            yield _compare(pa.Table.from_batches([last, batch] if last else [batch]))
-            last = batch.slice(max(0, batch.num_rows - 64))
+        held.append(batch)
+        rows += batch.num_rows
+        if rows < compared:
+            continue
+        table = pa.Table.from_batches(held)
+        seed = table.column(0).to_numpy()
+        last = int(np.searchsorted(seed, seed[-1]))
+        yield _compare(table.slice(0, last or rows), cut, not last)
+        # Of a seed that fills the table, a few suffixes stay as neighbours of the next ones.
+        cut = not last
+        held = table.slice(last or rows - NEIGHBOURS).to_batches()
+        rows = sum(b.num_rows for b in held)
+    if rows:
+        yield _compare(pa.Table.from_batches(held), cut, True)
 
 
 def _passages_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hash and first word of each passage of PASSAGE_WORDS that holds a suffix's seed."""
     for batch in batches:
-        seed = batch.column(0).to_numpy().view(np.uint64)
-        after, ahead = _unpacked(batch.column(1)), _unpacked(batch.column(2))
-        place, room_after, room_ahead = (batch.column(i).to_numpy() for i in (4, 5, 6))
-        # Hashes of the first 0, 1, 2, ... words after the seed, and of those ahead of it.
-        right, left = [np.zeros(len(seed), np.uint64)], [seed]
-        for n in range(REACH):
-            right.append(combine(right[-1], after[:, n].astype(np.uint64)))
-            left.append(combine(left[-1], ahead[:, n].astype(np.uint64)))
-        for n in range(REACH + 1):
-            at = np.flatnonzero((room_ahead >= n) & (room_after >= REACH - n))
+        rows = Suffixes(batch)
+        for n, at, passages in rows.passages(np.arange(batch.num_rows)):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(combine(left[n], right[REACH - n])[at].view(np.int64)),
-                 batch.column(3).take(pa.array(at)), pa.array((place[at] - n).astype(np.int32))],
-                names=["passage", "doc_id", "start"])
+                [pa.array(passages.view(np.int64)), batch.column(3).take(pa.array(at)),
+                 pa.array((rows.place[at] - n).astype(np.int32))], names=["passage", "doc_id", "start"])
 
 
 def _far_matches(suffixes: DataFrame, seeds_left: DataFrame) -> DataFrame:
@@ -253,14 +313,15 @@ def _far_matches(suffixes: DataFrame, seeds_left: DataFrame) -> DataFrame:
         (F.col("start") + PASSAGE_WORDS).alias("stop"))
 
 
-def find_repeated_passages(docs: DataFrame) -> DataFrame:
+def find_repeated_passages(docs: DataFrame, compared: int = COMPARED) -> DataFrame:
     """Every passage of 50 words or more that another document has too.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, the first word
     ``start`` and the word after the last ``stop``, counted from 0, and
     ``other_id``, one document that shares some of it.  Overlapping passages of
     a document are joined.  Rows with the same id, or without one, count as one
-    document; null and short texts have no passages.
+    document; null and short texts have no passages.  ``compared`` bounds the
+    suffixes that a task holds in memory; it does not change the result.
     """
     spark = docs.sparkSession
     folder, parts = _repeated_seeds(docs)
@@ -271,7 +332,7 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = job_folder(spark, "suffix_matches")
     (suffixes.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-     .mapInArrow(_neighbour_matches, f"{_MATCH}, open_seed long").write.parquet(path))
+     .mapInArrow(partial(_sorted_matches, compared=compared), f"{_MATCH}, open_seed long").write.parquet(path))
     found = spark.read.parquet(path)
     seeds_left = found.filter("open_seed is not null").select(F.col("open_seed").alias("seed")).distinct()
     near = found.filter("open_seed is null").drop("open_seed")

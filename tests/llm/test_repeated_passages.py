@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from airshed.llm.repeated_passages import find_repeated_passages
 
 
@@ -30,7 +32,8 @@ def test_empty_table(spark):
     assert find_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_passages_match_comparing_all_runs_of_words(spark):
+@pytest.mark.parametrize("compared", [40, 100_000])
+def test_passages_match_comparing_all_runs_of_words(spark, compared):
     """Many documents share 45 words; only some share enough words around them."""
     draw = random.Random(8)
     words = lambda n: [f"w{draw.randrange(10 ** 9)}" for _ in range(n)]
@@ -48,5 +51,5 @@ def test_passages_match_comparing_all_runs_of_words(spark):
     want = {(doc_id, place) for doc_id, text in made.items() for at in range(len(text) - 49)
             if len(having[tuple(text[at:at + 50])]) > 1 for place in range(at, at + 50)}
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in made.items()], "doc_id long, text string")
-    got = find_repeated_passages(docs.repartition(5)).collect()
+    got = find_repeated_passages(docs.repartition(5), compared).collect()
     assert {(r.doc_id, place) for r in got for place in range(r.start, r.stop)} == want
