@@ -11,8 +11,9 @@ the left and to the right.
 
 Where many documents share a seed, a longer match may stand further away in the
 order.  Suffixes that this can concern are also matched by each whole passage of
-50 words around their seed, within the task or, for seeds that fill a task or
-lie on its border, across the cluster.  So no passage is missed.
+50 words around their seed, so no passage is missed.  A task has all suffixes of
+a seed, unless the seed is so frequent that they spread over several tasks; then
+passages that a task could not match meet those of the others.
 
 Words are runs of characters other than ASCII white space, with A-Z as a-z.
 """
@@ -49,7 +50,7 @@ NEIGHBOURS = 3
 COMPARED = 100_000
 
 SUFFIX = ("seed long, after binary, ahead binary, doc_id long, place int, "
-          "room_after int, room_ahead int")
+          "room_after int, room_ahead int, frequent boolean")
 _NAMES = [f.split()[0] for f in SUFFIX.split(", ")]
 
 
@@ -89,7 +90,7 @@ def _repeated_seeds(docs: DataFrame) -> tuple[str, int]:
 
     def flush(gathered: list[np.ndarray]) -> pa.RecordBatch:
         found, (counts,), _ = sum_by_hash(np.concatenate(gathered), [np.ones(sum(map(len, gathered)), int)])
-        rows = [(part, found[at].tobytes(), np.minimum(counts[at], 2).astype(np.uint8).tobytes())
+        rows = [(part, found[at].tobytes(), counts[at].astype(np.uint32).tobytes())
                 for part, at in by_part(found, parts)]
         part, hashes, counts = zip(*rows) if rows else ((), (), ())
         return pa.RecordBatch.from_arrays([pa.array(part, pa.int64()), pa.array(hashes, pa.binary()),
@@ -110,9 +111,9 @@ def _repeated_seeds(docs: DataFrame) -> tuple[str, int]:
 
     def store(rows: pd.DataFrame) -> pd.DataFrame:
         found, (counts,), _ = sum_by_hash(np.frombuffer(b"".join(rows["seeds"]), np.uint64),
-                                       [np.frombuffer(b"".join(rows["n"]), np.uint8)])
-        found = found[counts > 1]
-        write_part(folder, int(rows["part"].iloc[0]), found, {})
+                                       [np.frombuffer(b"".join(rows["n"]), np.uint32)])
+        found, counts = found[counts > 1], counts[counts > 1]
+        write_part(folder, int(rows["part"].iloc[0]), found, {"count": counts})
         return pd.DataFrame({"seeds": [len(found)]})
 
     (docs.select("text").mapInArrow(gather, "part long, seeds binary, n binary")
@@ -120,11 +121,14 @@ def _repeated_seeds(docs: DataFrame) -> tuple[str, int]:
     return folder, parts
 
 
-def _suffixes(docs: DataFrame, folder: str, parts: int) -> DataFrame:
-    """The suffixes at repeated seeds, with the words that a match may extend over."""
+def _suffixes(docs: DataFrame, folder: str, parts: int, compared: int) -> DataFrame:
+    """The suffixes at repeated seeds, with the words that a match may extend over.
+
+    Seeds that occur ``compared`` times or more are marked as frequent.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, repeated = WordHashes(), HashArrays(folder, parts)
+        hashes, repeated = WordHashes(), HashArrays(folder, parts, ("count",))
         beyond = np.arange(REACH)
         for batch in batches:
             for rows, texts in slices(batch, 1):
@@ -133,7 +137,9 @@ def _suffixes(docs: DataFrame, folder: str, parts: int) -> DataFrame:
                 words = hashes.of(split)
                 places, found = seeds(words, sizes)
                 order = np.argsort(found)
-                there = np.sort(order[repeated.find(found[order])[0]])
+                counts = np.empty(len(order), np.int64)
+                counts[order] = repeated.find(found[order])[1][0]
+                there = np.flatnonzero(counts)
                 places, found = places[there], found[there]
                 starts = np.cumsum(sizes) - sizes
                 text = np.searchsorted(starts, places, "right") - 1
@@ -145,7 +151,8 @@ def _suffixes(docs: DataFrame, folder: str, parts: int) -> DataFrame:
                     pa.array(found.view(np.int64)), _packed(after), _packed(ahead),
                     rows.column(0).take(pa.array(text)), pa.array(inside.astype(np.int32)),
                     pa.array(np.minimum(REACH, sizes[text] - inside - SEED_WORDS).astype(np.int32)),
-                    pa.array(np.minimum(REACH, inside).astype(np.int32))], names=_NAMES)
+                    pa.array(np.minimum(REACH, inside).astype(np.int32)),
+                    pa.array(counts[there] >= compared)], names=_NAMES)
 
     return docs.select("doc_id", "text").mapInArrow(run, SUFFIX)
 
@@ -178,6 +185,7 @@ class Suffixes:
             rows.column(i).to_numpy() for i in (0, 4, 5, 6))
         self.after, self.ahead = _unpacked(rows.column(1)), _unpacked(rows.column(2))
         self.document = rows.column(3).fill_null(_NO_ID).to_numpy()
+        self.frequent = rows.column(7).to_numpy(zero_copy_only=False)
 
     def passages(self, picked: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Hashes of the passages of PASSAGE_WORDS that hold a seed.
@@ -218,99 +226,87 @@ def _near_matches(rows: Suffixes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found, axis=1), whole
 
 
-def _crowd_matches(rows: Suffixes, picked: np.ndarray) -> np.ndarray:
-    """Matches among the picked suffixes, wherever they stand, by the passages around their seeds."""
+def _crowd_matches(rows: Suffixes, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Matches among the picked suffixes, wherever they stand, by the passages around their seeds.
+
+    Also returns the passages of frequent seeds that other tasks may have too:
+    those of one document, and one place of each that is matched here.
+    """
     most, least = np.full(len(rows.seed), -1), np.full(len(rows.seed), REACH)
     partner = np.zeros(len(rows.seed), np.int64)
+    opened = [np.empty((3, 0), np.int64)]
     for n, at, passages in rows.passages(picked):
         if not len(at):
             continue
         order = np.argsort(passages)
         at, passages = at[order], passages[order]
-        starts = np.flatnonzero(np.concatenate(([True], passages[1:] != passages[:-1])))
-        sizes, document = np.diff(np.append(starts, len(at))), rows.document[at]
-        low, high = (np.repeat(pick.reduceat(document, starts), sizes) for pick in (np.minimum, np.maximum))
+        new = np.concatenate(([True], passages[1:] != passages[:-1]))
+        starts, document = np.flatnonzero(new), rows.document[at]
+        low, high = (np.repeat(pick.reduceat(document, starts), np.diff(np.append(starts, len(at))))
+                     for pick in (np.minimum, np.maximum))
         shared = low < high
+        far = rows.frequent[at] & (new | ~shared)
+        opened.append(np.array([document[far], rows.place[at[far]] - n, passages[far].view(np.int64)]))
         at = at[shared]
         partner[at] = np.where(document == low, high, low)[shared]
         most[at], least[at] = n, np.minimum(least[at], n)
     at = np.flatnonzero(most >= 0)
     return np.array([rows.document[at], partner[at], rows.place[at] - most[at],
-                     rows.place[at] - least[at] + PASSAGE_WORDS])
+                     rows.place[at] - least[at] + PASSAGE_WORDS]), np.concatenate(opened, axis=1)
 
 
-def _compare(table: pa.Table, cut_before: bool, cut_after: bool) -> pa.RecordBatch:
-    """Matches among sorted suffixes.
+def _compare(table: pa.Table) -> pa.RecordBatch:
+    """Matches among sorted suffixes, and passages to be matched with those of other tasks.
 
-    ``cut_before`` and ``cut_after`` tell whether suffixes of the first and last
-    seed may be elsewhere.  Such a seed comes back in a row with nothing but
-    ``open_seed``, unless its suffixes match as far as they reach.
+    The latter have a hash in ``passage`` and no ``other_id``.
     """
     rows = Suffixes(table)
     near, whole = _near_matches(rows)
     first = np.flatnonzero(np.concatenate(([True], rows.seed[1:] != rows.seed[:-1])))
     sizes = np.diff(np.append(first, len(rows.seed)))
-    unsure = ~np.logical_and.reduceat(whole, first)
-    cut = np.zeros(len(first), bool)
-    cut[0] |= cut_before
-    cut[-1] |= cut_after
     # Two suffixes are always neighbours.
-    crowd = _crowd_matches(rows, np.flatnonzero(np.repeat(unsure & ~cut & (sizes > 2), sizes)))
-    opened = rows.seed[first[unsure & cut]]
+    crowded = rows.frequent[first] | (~np.logical_and.reduceat(whole, first) & (sizes > 2))
+    crowd, opened = _crowd_matches(rows, np.flatnonzero(np.repeat(crowded, sizes)))
     document, other, start, stop = np.concatenate((near, crowd), axis=1)
-    columns = [pa.array(document, mask=document == _NO_ID), pa.array(other, mask=other == _NO_ID),
-               pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))]
+    left = opened.shape[1]
+    document = np.append(document, opened[0])
+    start = np.append(start, opened[1])
+    known = np.arange(len(start)) < len(other)
     return pa.RecordBatch.from_arrays(
-        [pa.concat_arrays([c, pa.nulls(len(opened), c.type)]) for c in columns]
-        + [pa.concat_arrays([pa.nulls(len(document), pa.int64()), pa.array(opened)])],
-        names=["doc_id", "other_id", "start", "stop", "open_seed"])
+        [pa.array(document, mask=document == _NO_ID),
+         pa.array(np.append(other, np.full(left, _NO_ID)), mask=np.append(other == _NO_ID, np.ones(left, bool))),
+         pa.array(start.astype(np.int32)),
+         pa.array(np.append(stop, opened[1] + PASSAGE_WORDS).astype(np.int32)),
+         pa.array(np.append(np.zeros(len(other), np.int64), opened[2]), mask=known)],
+        names=["doc_id", "other_id", "start", "stop", "passage"])
 
 
 def _sorted_matches(batches: Iterator[pa.RecordBatch], compared: int) -> Iterator[pa.RecordBatch]:
-    """Compare the suffixes of a sorted partition, as far as possible with all of a seed at once."""
-    held, rows, cut = [], 0, True
+    """Compare the suffixes of a sorted partition, all of a seed at once unless it is frequent."""
+    held, rows = [], 0
     for batch in batches:
         held.append(batch)
         rows += batch.num_rows
-        if rows < compared:
-            continue
-        table = pa.Table.from_batches(held)
-        seed = table.column(0).to_numpy()
-        last = int(np.searchsorted(seed, seed[-1]))
-        yield _compare(table.slice(0, last or rows), cut, not last)
-        # Of a seed that fills the table, a few suffixes stay as neighbours of the next ones.
-        cut = not last
-        held = table.slice(last or rows - NEIGHBOURS).to_batches()
-        rows = sum(b.num_rows for b in held)
+        if rows >= compared:
+            table = pa.Table.from_batches(held)
+            seed = table.column(0).to_numpy()
+            last = int(np.searchsorted(seed, seed[-1])) or rows
+            yield _compare(table.slice(0, last))
+            held, rows = table.slice(last).to_batches(), rows - last
     if rows:
-        yield _compare(pa.Table.from_batches(held), cut, True)
+        yield _compare(pa.Table.from_batches(held))
 
 
-def _passages_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hash and first word of each passage of PASSAGE_WORDS that holds a suffix's seed."""
-    for batch in batches:
-        rows = Suffixes(batch)
-        for n, at, passages in rows.passages(np.arange(batch.num_rows)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(passages.view(np.int64)), batch.column(3).take(pa.array(at)),
-                 pa.array((rows.place[at] - n).astype(np.int32))], names=["passage", "doc_id", "start"])
-
-
-def _far_matches(suffixes: DataFrame, seeds_left: DataFrame) -> DataFrame:
-    """Passages of PASSAGE_WORDS around the given seeds that other documents have too."""
-    spark = suffixes.sparkSession
-    path = job_folder(spark, "passages_around_seeds")
-    (suffixes.join(seeds_left, "seed", "left_semi").select(_NAMES)
-     .mapInArrow(_passages_around, "passage long, doc_id long, start int").write.parquet(path))
-    around = spark.read.parquet(path)
+def _far_matches(opened: DataFrame) -> DataFrame:
+    """Match the passages that tasks have left open with each other."""
+    spark = opened.sparkSession
     document = F.coalesce("doc_id", F.lit(_NO_ID))
     path = job_folder(spark, "shared_passages")
-    (around.groupBy("passage").agg(F.min(document).alias("least"), F.max(document).alias("most"))
+    (opened.groupBy("passage").agg(F.min(document).alias("least"), F.max(document).alias("most"))
      .filter("least < most").write.parquet(path))
     other = F.when(document == F.col("least"), F.col("most")).otherwise(F.col("least"))
-    return around.join(spark.read.parquet(path), "passage").select(
-        "doc_id", F.nullif(other, F.lit(_NO_ID)).alias("other_id"), "start",
-        (F.col("start") + PASSAGE_WORDS).alias("stop"))
+    return opened.drop("other_id").join(spark.read.parquet(path), "passage").select(
+        "doc_id", F.nullif(other, F.lit(_NO_ID)).alias("other_id"), "start", "stop")
 
 
 def find_repeated_passages(docs: DataFrame, compared: int = COMPARED) -> DataFrame:
@@ -326,17 +322,19 @@ def find_repeated_passages(docs: DataFrame, compared: int = COMPARED) -> DataFra
     spark = docs.sparkSession
     folder, parts = _repeated_seeds(docs)
     path = job_folder(spark, "suffixes")
-    _suffixes(docs, folder, parts).write.parquet(path)
-    suffixes = spark.read.parquet(path)
-    order = ["seed", "after", "ahead", "doc_id", "place"]
+    _suffixes(docs, folder, parts, compared).write.parquet(path)
+    order = ["after", "ahead", "doc_id", "place"]
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Only frequent seeds may be cut where one range ends and the next begins.
+    ordered = (spark.read.parquet(path)
+               .repartitionByRange(tasks, "seed", F.when(F.col("frequent"), F.struct(order)))
+               .sortWithinPartitions("seed", *order))
     path = job_folder(spark, "suffix_matches")
-    (suffixes.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-     .mapInArrow(partial(_sorted_matches, compared=compared), f"{_MATCH}, open_seed long").write.parquet(path))
+    (ordered.mapInArrow(partial(_sorted_matches, compared=compared), f"{_MATCH}, passage long")
+     .write.parquet(path))
     found = spark.read.parquet(path)
-    seeds_left = found.filter("open_seed is not null").select(F.col("open_seed").alias("seed")).distinct()
-    near = found.filter("open_seed is null").drop("open_seed")
-    return join_passages(near.unionByName(_far_matches(suffixes, seeds_left)))
+    return join_passages(found.filter("passage is null").drop("passage").unionByName(
+        _far_matches(found.filter("passage is not null"))))
 
 
 def join_passages(matches: DataFrame) -> DataFrame:
