@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 #: Python works on about this many bytes of text at a time, whatever the
 #: number of rows in a batch, so long texts do not pile up in memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 #: Takes the texts of a slice as UTF-8 (null is empty), returns one array per new column.
 Measure = Callable[[list[bytes]], Sequence[pa.Array]]
