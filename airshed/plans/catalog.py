@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators import daily as dy
 from airshed.operators import energy as en
+from airshed.operators import forecast as fc
 from airshed.operators import readings as rd
 from airshed.operators import registry as rg
 from airshed.operators import requests as rq
@@ -177,6 +178,11 @@ def energy_restatements(spark: SparkSession, root: str) -> DataFrame:
     return en.energy_restatements(read_tables(spark, root).energy)
 
 
+def renewable_share_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Two weeks of renewable share ahead of each city's last published day."""
+    return fc.renewable_share_forecast(read_tables(spark, root).energy)
+
+
 def first_station_per_city(spark: SparkSession, root: str) -> DataFrame:
     return rg.first_station_per_city(read_tables(spark, root).station_meta)
 

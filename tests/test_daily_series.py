@@ -98,3 +98,13 @@ def test_approximate_aggregates_stay_within_bounds(spark, data_dir):
     for r in rd.approx_distinct_stations_per_city_day(t.air_quality, t.station_meta).collect():
         c = exact[(r.city, r.date)]
         assert abs(r.n_stations - c) <= (1 if c < 20 else 0.05 * c)
+
+
+def test_ranks_trends_and_differences(spark, series):
+    monthly = spark.createDataFrame([(D(2024, 1, 1), c, v) for c, v in [("A", 9.0), ("B", 9.0), ("C", 5.0), ("N", None)]],
+                                    "month_start date, city string, aqi_avg double")
+    assert sorted(tuple(r)[1:] for r in dy.city_rank_by_month(monthly).collect()) == [
+        ("A", 9.0, 1, 0.0), ("B", 9.0, 1, 0.0), ("C", 5.0, 2, 1.0)]
+    stations = series.where("city = 'A'").select(F.lit("S").alias("station_id"), "date", (F.col("aqi_mean") - 2).alias("aqi_mean"))
+    registry = spark.createDataFrame([("S", "A"), ("T", None)], "station_id string, city string")
+    assert [tuple(r) for r in dy.station_bias(stations, series, registry).collect()] == [("S", "A", 5, -2.0, 2.0, 2.0)]

@@ -141,3 +141,21 @@ def test_report_runs_are_logged(spark, folder, tmp_path):
             (" X ,,X", 0, 3, 3), ("Nowhere", 0, 0, 0)]
         assert spark.read.parquet(added[0].output_path).count() == 3
     assert spark.read.parquet(f"{tmp_path}/log").count() == 4
+
+
+def test_stored_forms_of_the_report_are_equal(spark, folder):
+    report = sorted(map(tuple, catalog.enriched_report(spark, folder).collect()))
+    assert sorted(map(tuple, catalog.enriched_report_csv(spark, folder).collect())) == report
+    by_month = catalog.enriched_report_by_month(spark, folder)
+    assert sorted(map(tuple, by_month.drop("month").collect())) == report
+    # Two publications of the first day's energy give it two rows.
+    assert [r.date for r in catalog.preview_top10(spark, folder).collect()] == [DAYS[0], *DAYS[:9]]
+    counts = {r.stage: r.n for r in catalog.stage_row_counts(spark, folder).collect()}
+    assert counts == {"weather": 0, "city_daily": 10, "output": 11}
+
+
+def test_station_means_and_spine_of_the_ramp(spark, folder):
+    means = {(r.station_id, r.date): r.aqi_mean for r in catalog.station_daily_means(spark, folder).collect()}
+    assert [means["S1", day] for day in DAYS] == [40.0 + 10 * i for i in range(10)]
+    assert means["unknown", DAYS[0]] == 500.0
+    assert [tuple(r) for r in catalog.date_spine(spark, folder).orderBy("i").collect()] == list(enumerate(DAYS))
