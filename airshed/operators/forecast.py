@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,3 +48,50 @@ def renewable_share_forecast(energy: DataFrame) -> DataFrame:
             .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(HORIZON_DAYS))))
             .select("city", F.date_add("last", F.col("ahead")).alias("date"),
                     at("now", F.col("ahead")).alias("forecast"), "holdout_mae"))
+
+
+#: What the next day's AQI is learnt from: how far each stands from the city's last 30 days.
+SIGNALS = ("aqi_7d_avg", "aqi_mean", "co2_mean", "renewable_pct", "t2m_mean", "rh_mean", "wind_mean")
+#: Ridge penalty: days differ mostly by chance, so signals may move a forecast only a little.
+RESTRAINT = 25.0
+
+
+def next_day_examples(report: DataFrame) -> DataFrame:
+    """One row per city and day of the enriched report, with what is known and what came next.
+
+    ``usual`` is the 7-day average, or that of the last 30 days where it is
+    missing.  ``next_aqi`` is the mean AQI of the next calendar day, null if
+    unknown.  A missing signal counts as no deviation.
+    """
+    days = (report.groupBy("city", "date").agg(F.min(F.struct(*SIGNALS)).alias("day"))
+            .select("city", "date", "day.*"))
+    ordered = Window.partitionBy("city").orderBy("date")
+    month = ordered.rowsBetween(-29, 0)
+    follows = F.lead("date").over(ordered) == F.date_add("date", 1)
+    usual = F.coalesce("aqi_7d_avg", F.avg("aqi_mean").over(month))
+    return days.select(
+        "city", "date", "aqi_7d_avg", usual.alias("usual"),
+        F.when(follows, F.lead("aqi_mean").over(ordered)).alias("next_aqi"),
+        *[F.coalesce(F.col(c) - F.avg("aqi_mean" if c == "aqi_7d_avg" else c).over(month), F.lit(0.0))
+          .alias(f"{c}_off") for c in SIGNALS])
+
+
+def fit_next_day(examples: DataFrame) -> tuple[list[float], float | None]:
+    """Weights of the signals and the mean AQI, fitted to the days with a known next one."""
+    known = examples.where("next_aqi is not null and usual is not null")
+    mean = known.agg(F.avg("next_aqi")).first()[0]
+    if mean is None:
+        return [0.0] * len(SIGNALS), None
+    rows = VectorAssembler(inputCols=[f"{c}_off" for c in SIGNALS], outputCol="signals").transform(
+        known.withColumn("change", F.col("next_aqi") - F.col("usual")))
+    fitted = LinearRegression(featuresCol="signals", labelCol="change", fitIntercept=False,
+                              regParam=RESTRAINT, solver="normal").fit(rows)
+    return fitted.coefficients.toArray().tolist(), mean
+
+
+def predict_next_day(examples: DataFrame, model: tuple[list[float], float | None]) -> DataFrame:
+    """Add ``predicted_aqi``; without any AQI in the last 30 days it is the mean of the fit."""
+    weights, mean = model
+    change = sum((F.col(f"{c}_off") * w for c, w in zip(SIGNALS, weights)), F.lit(0.0))
+    return examples.withColumn("predicted_aqi", F.greatest(
+        F.lit(0.0), F.coalesce(F.col("usual") + change, F.lit(mean).cast("double"))))

@@ -183,6 +183,22 @@ def renewable_share_forecast(spark: SparkSession, root: str) -> DataFrame:
     return fc.renewable_share_forecast(read_tables(spark, root).energy)
 
 
+def aqi_next_day_forecast(spark: SparkSession, root: str, first_day: str = "2024-11-01") -> DataFrame:
+    """Next day's mean AQI for every report day from ``first_day`` on, learnt from the days before.
+
+    The model is stored with its mean absolute error and that of the 7-day average.
+    """
+    examples = stored_table(spark, root, "aqi_forecast_examples").replace(
+        fc.next_day_examples(rp.enriched_report(read_tables(spark, root))))
+    model = fc.fit_next_day(examples.where(F.col("date") < first_day))
+    predicted = fc.predict_next_day(examples.where(F.col("date") >= first_day), model)
+    error = lambda c: F.avg(F.when(F.col("aqi_7d_avg").isNotNull(), F.abs(F.col("next_aqi") - F.col(c))))
+    stored_table(spark, root, "aqi_forecast_model").replace(predicted.agg(
+        F.lit(model[0]).cast("array<double>").alias("weights"), error("predicted_aqi").alias("error"),
+        error("aqi_7d_avg").alias("error_of_average")))
+    return predicted.select("city", F.date_add("date", 1).alias("target_date"), "predicted_aqi")
+
+
 def first_station_per_city(spark: SparkSession, root: str) -> DataFrame:
     return rg.first_station_per_city(read_tables(spark, root).station_meta)
 

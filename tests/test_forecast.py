@@ -4,8 +4,10 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from airshed.operators.forecast import renewable_share_forecast
+from airshed.operators.forecast import (fit_next_day, next_day_examples, predict_next_day,
+                                        renewable_share_forecast)
 from airshed.sources.tables import SCHEMAS, read_tables
 
 FIRST, LOADED = dt.date(2024, 1, 1), dt.datetime(2024, 6, 1)
@@ -35,3 +37,22 @@ def test_error_is_below_that_of_repeating_the_last_value(spark, data_dir):
     repeated = [np.abs(g["renewable_pct"].iloc[-14:] - g["renewable_pct"].iloc[-15]).mean()
                 for city, g in known.groupby("city") if city in errors]
     assert np.mean(list(errors.values())) < np.mean(repeated)
+
+
+def test_next_day_forecast_covers_gaps_and_keeps_to_known_days(spark):
+    day = lambda i: FIRST + dt.timedelta(i)
+    # Every high day is followed by a low one; day 41 is missing, and N never has a value.
+    rows = [("A", day(i), 60.0 if i % 2 else 40.0, 50.0) for i in range(60) if i != 41]
+    rows += [("A", day(0), 40.0, 50.0), ("N", day(50), None, None)]
+    report = spark.createDataFrame(rows, "city string, date date, aqi_mean double, aqi_7d_avg double")
+    for name in ("co2_mean", "renewable_pct", "t2m_mean", "rh_mean", "wind_mean"):
+        report = report.withColumn(name, F.lit(None).cast("double"))
+    examples = next_day_examples(report)
+    following = {(r.city, r.date): r.next_aqi for r in examples.collect()}
+    assert len(following) == 60
+    assert following["A", day(0)] == 60.0 and following["A", day(40)] is None and following["A", day(59)] is None
+    model = fit_next_day(examples.where(F.col("date") < day(45)))
+    found = {(r.city, r.date): r.predicted_aqi for r in predict_next_day(examples, model).collect()}
+    assert found["A", day(50)] > 50 > found["A", day(51)]
+    assert found["N", day(50)] == pytest.approx(model[1])
+    assert fit_next_day(examples.limit(0)) == ([0.0] * 7, None)
