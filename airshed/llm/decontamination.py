@@ -14,14 +14,18 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from airshed.llm.texts import documents, free_name, with_measures
+from airshed.llm.texts import documents, free_name, slices, with_measures
 from airshed.session import job_folder
 
 WINDOW_WORDS = 10
@@ -180,10 +184,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     ``docs``, under ``n_words``, ``hits`` (array of int) and ``items`` (array of
     string).  Null texts have no words; items without an id are matched but not listed.
     """
+    return _match_all(docs, _shared_indexes(benchmark, window), drop_text)
+
+
+def _shared_indexes(benchmark: DataFrame, window: int) -> Iterator[Broadcast]:
+    return map(benchmark.sparkSession.sparkContext.broadcast, passage_indexes(benchmark, window))
+
+
+def _match_all(docs: DataFrame, indexes: Iterable[Broadcast], drop_text: bool) -> tuple[DataFrame, dict[str, str]]:
+    """Match documents with the indexes one after the other and unite what they find."""
     spark = docs.sparkSession
     names = {n: free_name(docs, n) for n in ("n_words", "hits", "items")}
-    for number, index in enumerate(passage_indexes(benchmark, window)):
-        shared = spark.sparkContext.broadcast(index)
+    for number, shared in enumerate(indexes):
 
         def start(shared=shared):
             def measure(texts: list[bytes]):
@@ -226,6 +238,19 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 _WORD = re.compile(b"[0-9a-z\x80-\xff]+")
 
 
+def cut_words(text: bytes, hits: list[int]) -> bytes:
+    """The text without the words at the given places, and without what stands between neighbours."""
+    words = [m.span() for m in _WORD.finditer(text.translate(NORMALISED))]
+    places = np.sort(hits)
+    ends = np.flatnonzero(np.diff(places) > 1)
+    firsts, lasts = places[np.append(0, ends + 1)], places[np.append(ends, len(places) - 1)]
+    kept, at = [], 0
+    for first, last in zip(firsts, lasts):
+        kept.append(text[at:words[first][0]])
+        at = words[last][1]
+    return b"".join([*kept, text[at:]])
+
+
 def cut_passages(text: bytes, index: PassageIndex, max_coverage: float = MAX_COVERAGE) -> bytes | None:
     """The text without its benchmark passages, or None if they exceed the coverage limit.
 
@@ -235,15 +260,7 @@ def cut_passages(text: bytes, index: PassageIndex, max_coverage: float = MAX_COV
     if len(hits) > max_coverage * total:
         return None
     while hits:
-        words = [m.span() for m in _WORD.finditer(text.translate(NORMALISED))]
-        places = np.array(hits)
-        ends = np.flatnonzero(np.diff(places) > 1)
-        firsts, lasts = places[np.append(0, ends + 1)], places[np.append(ends, len(places) - 1)]
-        kept, at = [], 0
-        for first, last in zip(firsts, lasts):
-            kept.append(text[at:words[first][0]])
-            at = words[last][1]
-        text = b"".join([*kept, text[at:]])
+        text = cut_words(text, hits)
         hits = index.match([text])[0][1]
     return text
 
@@ -255,29 +272,66 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_
     Columns stay as they are; documents without a passage keep their text to the byte.
     ``length`` may name a column that holds the text's length and follows the cut.
     """
-    spark, columns = docs.sparkSession, docs.columns
+    indexes = list(_shared_indexes(benchmark, window))
+    if len(indexes) > 1:
+        return _remove_by_blocks(docs, indexes, max_coverage, length)
+    shared = indexes[0]
+
+    def start():
+        def measure(texts: list[bytes]):
+            found = shared.value.match(texts)
+            cut = [cut_passages(t, shared.value, max_coverage) if hits else t
+                   for t, (_, hits, _) in zip(texts, found)]
+            return [pa.array([None if t is None else t.decode() for t in cut], pa.string())]
+
+        return measure
+
     name = free_name(docs, "cut")
-    for number, index in enumerate(passage_indexes(benchmark, window)):
-        if number:
-            path = job_folder(spark, "cut_passages")
-            docs.write.parquet(path)
-            docs = spark.read.parquet(path)
-        shared = spark.sparkContext.broadcast(index)
+    cut = with_measures(docs, start, f"`{name}` string", drop_text=False)
+    return _with_text(cut.filter(F.col(name).isNotNull()), name, docs, length)
 
-        def start(shared=shared):
-            def measure(texts: list[bytes]):
-                found = shared.value.match(texts)
-                cut = [cut_passages(t, shared.value, max_coverage) if hits else t
-                       for t, (_, hits, _) in zip(texts, found)]
-                return [pa.array([None if t is None else t.decode() for t in cut], pa.string())]
 
-            return measure
+def _remove_by_blocks(docs: DataFrame, indexes: list[Broadcast], max_coverage: float,
+                      length: str | None) -> DataFrame:
+    """Remove the passages of a benchmark that needs several indexes.
 
-        docs = with_measures(docs, start, f"`{name}` string", drop_text=False)
-        docs = docs.filter(F.col(name).isNotNull())
-        changed = F.col("text") != F.col(name)
-        new = {"text": F.when(changed, F.col(name)).otherwise(F.col("text"))}
-        if length in columns:
-            new[length] = F.when(changed, F.length(name)).otherwise(F.col(length)).cast(docs.schema[length].dataType)
-        docs = docs.withColumns(new).select(*[F.col(f"`{c}`") for c in columns])
-    return docs
+    Each round cuts what all indexes find together and matches the cut documents
+    again, so the result is that of a single index.
+    """
+    spark, rest, clean = docs.sparkSession, docs, []
+    while True:
+        found, names = _match_all(rest, indexes, drop_text=False)
+        path = job_folder(spark, "found_passages")
+        found.write.parquet(path)
+        found = spark.read.parquet(path)
+        hits = F.size(names["hits"])
+        clean.append(found.filter(hits == 0).select(*[F.col(f"`{c}`") for c in docs.columns]))
+        found = found.filter(hits > 0)
+        if len(clean) == 1:
+            found = found.filter(hits <= max_coverage * F.col(names["n_words"]))
+        if found.isEmpty():
+            return reduce(DataFrame.union, clean)
+        name = free_name(found, "cut")
+        rest = _with_text(_cut_found(found, names["hits"], name), name, docs, length)
+
+
+def _cut_found(found: DataFrame, hits: str, name: str) -> DataFrame:
+    """Add the texts without their words at the places in ``hits``."""
+    text, schema = found.columns.index("text"), T.StructType([*found.schema.fields, T.StructField(name, T.StringType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in slices(batch, text):
+                cut = [cut_words(t, places).decode() for t, places in zip(texts, rows.column(hits).to_pylist())]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(cut, pa.string())], names=schema.names)
+
+    return found.mapInArrow(run, schema)
+
+
+def _with_text(cut: DataFrame, name: str, docs: DataFrame, length: str | None) -> DataFrame:
+    """The columns of ``docs``, with the text in column ``name`` where it differs."""
+    changed = F.col("text") != F.col(name)
+    new = {"text": F.when(changed, F.col(name)).otherwise(F.col("text"))}
+    if length in docs.columns:
+        new[length] = F.when(changed, F.length(name)).otherwise(F.col(length)).cast(docs.schema[length].dataType)
+    return cut.withColumns(new).select(*[F.col(f"`{c}`") for c in docs.columns])

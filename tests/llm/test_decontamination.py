@@ -1,5 +1,6 @@
 import random
 
+from airshed.llm import decontamination
 from airshed.llm.decontamination import PassageIndex, find_passages, remove_passages
 
 DOCS = "doc_id long, text string, n_words string, hits int, n_chars int"
@@ -59,3 +60,21 @@ def test_passages_are_cut_and_clean_texts_stay(spark):
     assert rows[2] == docs.filter("doc_id = 2").first() and rows[3].text is None
     assert remove_passages(docs, benchmark.limit(0)).count() == docs.count()
     assert remove_passages(docs.limit(0), benchmark).count() == 0
+
+
+def test_removal_does_not_depend_on_the_size_of_blocks(spark, monkeypatch):
+    item = lambda name: " ".join(f"{name}{i}" for i in range(12))
+    filler = " ".join(f"w{i}" for i in range(12))
+    items = [(n, item(n)) for n in "abcdefgh"]
+    half = item("a").split()
+    made = [(i, f"{item(x)} {filler} {item(y)}", "x", 1, 5) for i, (x, y) in enumerate(zip("abcdefg", "bcdefgh"))]
+    # Once the inner item is cut, the halves around it form another one.
+    made += [(10 + i, " ".join([filler, filler, *half[:6], item(x), *half[6:], filler]), "x", 1, 5)
+             for i, x in enumerate("bcdefgh")]
+    made += [(20, filler, "x", 1, 5), (21, None, None, None, None)]
+    docs, benchmark = spark.createDataFrame(made, DOCS), spark.createDataFrame(items, "item_id string, text string")
+    whole = sorted(remove_passages(docs, benchmark, length="n_chars").collect())
+    assert [r.doc_id for r in whole] == [*range(10, 17), 20, 21]
+    assert all(r.text.split() == 3 * filler.split() for r in whole[:7])
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 100)
+    assert sorted(remove_passages(docs, benchmark, length="n_chars").collect()) == whole
