@@ -182,14 +182,14 @@ class DocumentLanguages:
 def train_tagger(labelled: DataFrame, documents_each: int = SAMPLE_DOCUMENTS) -> ByteTagger | None:
     """Train on up to ``documents_each`` documents of each language (columns ``text``, ``lang``).
 
-    The sample is the texts with the smallest hash, so it repeats for the same
-    table.  None if no text has a language.
+    The sample is the distinct texts with the smallest hash, so it repeats for the
+    same table, and copies take no places in it.  None if no text has a language.
     """
-    ranked = Window.partitionBy("lang").orderBy("rank", "length")
+    ranked = Window.partitionBy("lang").orderBy("rank")
     picked = (labelled.filter("lang is not null and length(text) > 0")
-              .select("lang", F.xxhash64("text").alias("rank"), F.length("text").alias("length"))
+              .select("lang", F.xxhash64("text").alias("rank")).distinct()
               .withColumn("row", F.row_number().over(ranked)).filter(F.col("row") <= documents_each)
-              .select("lang", "rank").distinct())
+              .select("lang", "rank"))
     sample = (labelled.withColumn("rank", F.xxhash64("text")).join(F.broadcast(picked), ["lang", "rank"])
               .select("lang", "text").distinct().collect())
     sample.sort()

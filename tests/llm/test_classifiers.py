@@ -51,6 +51,13 @@ def test_held_out_languages_and_odd_texts(spark, labelled):
     assert kept.columns == docs.columns and kept.count() == len(labelled)
 
 
+def test_copies_take_no_places_in_the_training_sample(spark, labelled):
+    docs = spark.createDataFrame([r[1:3] for r in labelled], "text string, lang string")
+    copies = spark.createDataFrame([r[1:3] for r in labelled for _ in range(8)], "text string, lang string")
+    once, often = (train_tagger(d, documents_each=6).weights for d in (docs, copies))
+    assert all(np.array_equal(once[k], often[k]) for k in once)
+
+
 def test_without_any_labelled_language(spark):
     docs = spark.createDataFrame([(1, "text", None), (2, "12", None), (3, None, None)],
                                  "doc_id long, text string, lang string")
