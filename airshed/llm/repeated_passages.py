@@ -230,22 +230,24 @@ def _crowd_matches(rows: Suffixes, picked: np.ndarray) -> tuple[np.ndarray, np.n
     """Matches among the picked suffixes, wherever they stand, by the passages around their seeds.
 
     Also returns the passages of frequent seeds that other tasks may have too:
-    those of one document, and one place of each that is matched here.
+    those of one document, and of each that is matched here one place in the
+    lowest and one in the highest document, so that every other place finds a partner.
     """
+    picked = picked[np.argsort(rows.document[picked])]
     most, least = np.full(len(rows.seed), -1), np.full(len(rows.seed), REACH)
     partner = np.zeros(len(rows.seed), np.int64)
     opened = [np.empty((3, 0), np.int64)]
     for n, at, passages in rows.passages(picked):
         if not len(at):
             continue
-        order = np.argsort(passages)
+        order = np.argsort(passages, kind="stable")
         at, passages = at[order], passages[order]
         new = np.concatenate(([True], passages[1:] != passages[:-1]))
-        starts, document = np.flatnonzero(new), rows.document[at]
-        low, high = (np.repeat(pick.reduceat(document, starts), np.diff(np.append(starts, len(at))))
-                     for pick in (np.minimum, np.maximum))
+        last = np.append(new[1:], True)
+        document, sizes = rows.document[at], np.diff(np.append(np.flatnonzero(new), len(at)))
+        low, high = np.repeat(document[new], sizes), np.repeat(document[last], sizes)
         shared = low < high
-        far = rows.frequent[at] & (new | ~shared)
+        far = rows.frequent[at] & (new | last | ~shared)
         opened.append(np.array([document[far], rows.place[at[far]] - n, passages[far].view(np.int64)]))
         at = at[shared]
         partner[at] = np.where(document == low, high, low)[shared]

@@ -53,3 +53,15 @@ def test_passages_match_comparing_all_runs_of_words(spark, compared):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in made.items()], "doc_id long, text string")
     got = find_repeated_passages(docs.repartition(5), compared).collect()
     assert {(r.doc_id, place) for r in got for place in range(r.start, r.stop)} == want
+
+
+@pytest.mark.parametrize("repeating, other", [(1, 2), (2, 1)])
+def test_every_place_of_a_passage_that_one_document_repeats(spark, repeating, other):
+    """The places spread over several tasks, of which only one has the other document."""
+    draw = random.Random(4)
+    words = lambda n: [f"w{draw.randrange(10 ** 9)}" for _ in range(n)]
+    shared = words(50)
+    made = {repeating: [w for _ in range(60) for w in shared + words(30)], other: words(20) + shared + words(20)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in made.items()], "doc_id long, text string")
+    got = {(r.doc_id, r.start, r.stop, r.other_id) for r in find_repeated_passages(docs, compared=10).collect()}
+    assert got == {(other, 20, 70, repeating), *((repeating, 80 * i, 80 * i + 50, other) for i in range(60))}
