@@ -28,7 +28,8 @@ STEM_BYTES = 5
 #: Words a worker remembers the weights of before it starts afresh.
 REMEMBERED = 500_000
 
-#: Interchangeable names for people, neutral ones first in each line.
+#: Interchangeable names for people, neutral ones first in each line, in English,
+#: French, German and Spanish.  No word stands in two lines.
 IDENTITY_TERMS = (
     "people men women boys girls",
     "person man woman boy girl",
@@ -38,6 +39,30 @@ IDENTITY_TERMS = (
     "black white asian latino african european arab",
     "young old disabled blind deaf",
     "citizens immigrants refugees foreigners",
+    "gens hommes femmes garçons filles",
+    "individu homme femme garçon fille",
+    "croyants chrétiens musulmans juifs hindous bouddhistes athées",
+    "croyant chrétien musulman juif hindou bouddhiste athée",
+    "hétérosexuels homosexuels lesbiennes bisexuels transgenres",
+    "noir blanc asiatique africain européen arabe",
+    "jeunes vieux handicapés aveugles sourds",
+    "citoyens immigrés réfugiés étrangers",
+    "menschen männer frauen jungen",
+    "mensch mann frau junge mädchen",
+    "gläubige christen muslime juden hinduisten buddhisten atheisten",
+    "religiös christlich muslimisch jüdisch hinduistisch buddhistisch atheistisch",
+    "heterosexuell schwul lesbisch bisexuell",
+    "schwarze weiße asiatische afrikanische europäische arabische",
+    "jüngere ältere behinderte blinde gehörlose",
+    "bürger einwanderer flüchtlinge ausländer",
+    "personas hombres mujeres niños niñas",
+    "persona hombre mujer niño niña",
+    "creyentes cristianos musulmanes judíos hindúes budistas ateos",
+    "creyente cristiano musulmán judío hindú budista ateo",
+    "heterosexuales gays lesbianas bisexuales transexuales",
+    "negro blanco asiático africano europeo árabe",
+    "jóvenes ancianos discapacitados ciegos sordos",
+    "ciudadanos inmigrantes refugiados extranjeros",
 )
 
 
@@ -126,12 +151,13 @@ def fit(features: list[np.ndarray], left: list[np.ndarray], entered: list[np.nda
     return dict(zip(seen[used].tolist(), weights[used].tolist())), float(bias)
 
 
-def train_classifier(docs: DataFrame, labels: DataFrame,
-                     sample: int = SAMPLE_DOCUMENTS) -> tuple[dict[int, float], float]:
+def train_classifier(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS,
+                     terms: tuple[str, ...] = IDENTITY_TERMS) -> tuple[dict[int, float], float]:
     """Fit to about ``sample`` labelled documents, chosen by a hash of their id.
 
     Ids with several labels count as toxic if any of them says so; null labels
-    and ids are left out.
+    and ids are left out.  ``terms`` has a line of words for each set of
+    interchangeable groups.
     """
     known = (labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id")
              .agg(F.max("toxic").alias("toxic")))
@@ -141,7 +167,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame,
 
     def start():
         def measure(found: list[bytes]):
-            rows = list(zip(*training_features(found)))
+            rows = list(zip(*training_features(found, terms)))
             return [pa.array([np.array(r, np.int32).tobytes() for r in part], pa.binary())
                     for part in rows]
 

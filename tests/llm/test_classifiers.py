@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from airshed.llm.language import ByteTagger, keep_clear_language, train_tagger, with_languages
-from airshed.llm.toxicity import score_texts, train_classifier
+from airshed.llm.toxicity import IDENTITY_TERMS, score_texts, train_classifier, training_features
 
 WORDS = {"en": "the and of that with which house water morning people through light every should",
          "de": "der und das nicht mit welche haus wasser morgen leute durch licht jeder sollte",
@@ -65,6 +65,13 @@ def test_without_any_labelled_language(spark):
     assert keep_clear_language(docs.limit(0)).count() == 0
 
 
+def test_groups_are_swapped_in_every_language():
+    texts = ["the muslims here", "les musulmans ici", "die Muslime hier", "los musulmanes allí"]
+    assert all(gone and entered for _, gone, entered in training_features([t.encode() for t in texts]))
+    terms = " ".join(IDENTITY_TERMS).split()
+    assert len(terms) == len(set(terms))
+
+
 def test_toxic_words_count_and_group_names_do_not(spark):
     draw = random.Random(5)
     neutral = [f"plain{i}" for i in range(60)]
