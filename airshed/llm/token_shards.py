@@ -24,6 +24,7 @@ The file format is a Parquet table with one row per shard, written by Spark:
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -48,54 +49,59 @@ LEAST_GAIN = 0.01
 TABLE_BITS = 18
 #: Distinct words that a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
-#: Stands between words that are encoded together; a word of its own in any vocabulary of bytes.
-MARK = "\x01"
+#: Western European letters, then other signs of ASCII without the apostrophe, which can join letters.
+LETTERS_AND_SIGNS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Vocabularies of bytes show each byte of a letter beyond ASCII as one character of its own:
+#: printable ones as in Latin-1, the others in order from U+0100 on, after the 34 of ASCII.
+SHOWN_BYTES = {byte: 0x100 + 34 + i for i, byte in enumerate([*range(0x80, 0xA1), 0xAD])}
 
 
 class WordIds(dict):
-    """The packed ids of each word, as the tokenizers library encodes it.
+    """The packed ids of each word, merged by the tokenizers library once a word.
 
-    The vocabulary must drop white space, so that the ids of a text are those of
-    its words one after the other and each distinct word is merged only once.
+    The vocabulary must ignore white space and case, keep letters apart from
+    other signs and merge their bytes, so that the ids of a text are those of its
+    words one after the other, and those of a word its letters' and then its signs'.
     """
 
     def __init__(self, vocabulary: str):
         super().__init__()
         self.vocabulary = vocabulary
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.merge = self.tokenizer.model.tokenize
         self.base = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.mark, = self._ids(MARK)
-        if self._ids(f" a  {MARK} b ").tolist() != [*self._ids("a"), self.mark, *self._ids("b")]:
-            raise ValueError("this vocabulary keeps white space, so words cannot be encoded one by one")
+        for text in (" the  cat\t", "Caf\u00e9, \u00c9t\u00e9!?"):
+            if self.encode(text) != self.whole(text):
+                raise ValueError("this vocabulary does not ignore white space and case")
 
     def __reduce__(self):
         """Travels as the vocabulary alone; each worker builds the tokenizer once."""
         return WordIds, (self.vocabulary,)
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words together and cut the ids at the marks between them."""
-        for word in [w for w in words if MARK in w]:
-            self[word] = self._ids(word).tobytes()
-        words = [w for w in words if MARK not in w]
-        for i in range(0, len(words), 2000):
-            some = words[i:i + 2000]
-            ids = self._ids(f" {MARK} ".join(some))
-            ends = [*(np.flatnonzero(ids == self.mark) * 4).tolist(), len(ids) * 4]
-            packed, start = ids.tobytes(), 0
-            for word, end in zip(some, ends, strict=True):
-                self[word] = packed[start:end]
-                start = end + 4
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def whole(self, text: str) -> bytes:
+        """The ids that the library gives for a text as a whole."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        parts = LETTERS_AND_SIGNS.fullmatch(word)
+        if not parts:
+            packed = self.whole(word)
+        elif parts[2]:
+            packed = self[parts[1]] + (self.get(parts[2]) or self.whole(parts[2]))
+        else:
+            shown = word.lower()
+            if not shown.isascii():
+                shown = shown.encode().decode("latin-1").translate(SHOWN_BYTES)
+            packed = b"".join([token.id.to_bytes(4, "little") for token in self.merge(shown)])
+        if len(word) <= 64:
+            self[word] = packed
+        return packed
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
         if len(self) > REMEMBERED:
             self.clear()
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(list(set().union(*words) - self.keys()))
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,31 +150,26 @@ class Shard:
     """Reads any range of ids of a compressed shard."""
 
     def __init__(self, base: int, rules: bytes, spans: bytes, ids: bytes):
-        self.base, self.symbols = base, np.frombuffer(ids, "<u4")
-        self.rules = np.frombuffer(rules, "<u4").reshape(-1, 2).tolist()
-        behind = np.ones(len(self.symbols), np.int64)
-        pairs = self.symbols >= base
-        behind[pairs] = np.frombuffer(spans, "<u4")[self.symbols[pairs] - base]
-        #: Where each symbol's ids begin, and at last where the shard ends.
-        self.starts = np.append(0, np.cumsum(behind))
-        self.expanded: dict[int, bytes] = {}
-
-    def _expand(self, symbol: int) -> bytes:
-        """The packed ids behind a symbol; each rule is followed once."""
-        waiting = [symbol]
-        while waiting:
-            at = waiting[-1]
-            if at < self.base:
-                self.expanded[at] = at.to_bytes(4, "little")
-            elif at not in self.expanded:
-                left, right = self.rules[at - self.base]
-                missing = [x for x in (left, right) if x not in self.expanded]
-                if missing:
-                    waiting += missing
-                    continue
-                self.expanded[at] = self.expanded[left] + self.expanded[right]
-            waiting.pop()
-        return self.expanded[symbol]
+        self.symbols = np.frombuffer(ids, "<u4")
+        pairs = np.frombuffer(rules, "<u4").reshape(-1, 2)
+        #: The number of ids behind each symbol, and where they begin in ``ids``.
+        self.spans = np.concatenate([np.ones(base, np.int64), np.frombuffer(spans, "<u4")])
+        self.begins = np.cumsum(self.spans) - self.spans
+        self.ids = np.arange(base, dtype="<u4")
+        # A rule refers to symbols before it; those whose pairs are all known are expanded together.
+        newest, done = np.maximum.accumulate(pairs.max(1, initial=0)), 0
+        while done < len(pairs):
+            stop = int(np.searchsorted(newest, base + done))
+            self.ids = np.concatenate([self.ids, self._expand(pairs[done:stop].ravel())])
+            done = stop
+        #: Where each symbol's ids begin in the shard, and at last where it ends.
+        self.starts = np.append(0, np.cumsum(self.spans[self.symbols]))
+
+    def _expand(self, symbols: np.ndarray) -> np.ndarray:
+        """All ids behind some symbols."""
+        spans = self.spans[symbols]
+        ends = np.cumsum(spans)
+        return self.ids[np.repeat(self.begins[symbols] - ends + spans, spans) + np.arange(spans.sum())]
 
     def read(self, start: int, stop: int) -> bytes:
         """Ids ``start`` to ``stop`` - 1 as little-endian unsigned 32-bit integers."""
@@ -176,13 +177,8 @@ class Shard:
         if start >= stop:
             return b""
         first, last = np.searchsorted(self.starts, [start, stop - 1], "right") - 1
-        symbols = self.symbols[first:last + 1]
-        for symbol in np.unique(symbols).tolist():
-            if symbol not in self.expanded:
-                self._expand(symbol)
-        packed = b"".join(map(self.expanded.__getitem__, symbols.tolist()))
         skipped = start - int(self.starts[first])
-        return packed[4 * skipped:4 * (skipped + stop - start)]
+        return self._expand(self.symbols[first:last + 1])[skipped:skipped + stop - start].tobytes()
 
 
 def write_token_shards(docs: DataFrame, vocabulary: str, path: str, key: str = "doc_id",
@@ -221,7 +217,7 @@ def write_token_shards(docs: DataFrame, vocabulary: str, path: str, key: str = "
                                 ("keys", pa.list_(batch.schema.types[0])), ("ends", pa.list_(pa.int64())),
                                 ("base", pa.int32()), *((n, pa.binary()) for n in ("rules", "spans", "ids"))])
             for rows, texts in slices(batch, 1):
-                found = [ids + end for ids in encoder.encode([t.decode() for t in texts])]
+                found = [encoder.encode(t.decode()) + end for t in texts]
                 done = 0
                 for i, ids in enumerate(found):
                     packed.append(ids)
@@ -253,7 +249,8 @@ def read_documents(shards: DataFrame, fields: str, measure: Callable[[list[bytes
                 row = {n: batch.column(n)[i] for n in batch.schema.names}
                 shard = Shard(*(row[n].as_py() for n in ("base", "rules", "spans", "ids")))
                 starts = np.append(0, row["ends"].values.to_numpy())
-                found = [shard.read(a, b) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
+                packed, cuts = shard.read(0, int(starts[-1])), (4 * starts).tolist()
+                found = [packed[a:b] for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [row["keys"].values, pa.array(np.full(len(found), row["part"].as_py(), np.int32)),
                      pa.array(starts[:-1] + row["first"].as_py()), pa.array(np.diff(starts)), *measure(found)],
