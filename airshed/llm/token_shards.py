@@ -26,6 +26,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -87,12 +88,12 @@ class WordIds(dict):
         if not parts:
             packed = self.whole(word)
         elif parts[2]:
-            packed = self[parts[1]] + (self.get(parts[2]) or self.whole(parts[2]))
+            packed = self[parts[1]] + self[parts[2]]
+        elif not word.islower():
+            packed = self[word.lower()]
         else:
-            shown = word.lower()
-            if not shown.isascii():
-                shown = shown.encode().decode("latin-1").translate(SHOWN_BYTES)
-            packed = b"".join([token.id.to_bytes(4, "little") for token in self.merge(shown)])
+            shown = word if word.isascii() else word.encode().decode("latin-1").translate(SHOWN_BYTES)
+            packed = array("I", [token.id for token in self.merge(shown)]).tobytes()
         if len(word) <= 64:
             self[word] = packed
         return packed
@@ -115,19 +116,18 @@ def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.nda
     ids = ids.astype(np.int64)
     rules, spans = [], [np.ones(base, np.int64)]
     seen = np.zeros(1 << TABLE_BITS, np.int64)
+    odd = np.arange(len(ids)) & 1
     while len(ids) > 1:
         pairs = ids[:-1] << 32 | ids[1:]
         factor = np.int64(-7046029254386353131 + 2 * len(rules))  # odd, another one each round
         place = pairs * factor >> np.int64(64 - TABLE_BITS) & len(seen) - 1
-        order = np.arange(len(pairs))
-        seen[place] = order
-        counted = pairs == pairs[seen[place]]
-        counts = np.bincount(place[counted], minlength=len(seen))
-        rank = np.where(counted, counts[place], 0) * 2 + (order & 1)
+        rank = (np.bincount(place, minlength=len(seen)) * 2)[place] + odd[:len(place)]
         chosen = rank >= 2 * LEAST_COUNT
         chosen[1:] &= rank[1:] > rank[:-1]
         chosen[:-1] &= rank[:-1] > rank[1:]
         at = np.flatnonzero(chosen)
+        seen[place[at]] = at
+        at = at[pairs[at] == pairs[seen[place[at]]]]  # one pair for each place of the table
         counts = np.bincount(place[at], minlength=len(seen))
         at = at[counts[place[at]] >= LEAST_COUNT]
         if len(at) < max(1, LEAST_GAIN * len(ids)):
