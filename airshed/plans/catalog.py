@@ -25,7 +25,7 @@ from airshed.plans import loads as inc
 from airshed.plans import publishing as pb
 from airshed.plans import report as rp
 from airshed.session import job_folder
-from airshed.sources.stored import stored_table
+from airshed.sources.stored import stored_table, table_path
 from airshed.sources.tables import read_tables, stream_table
 from airshed.streaming import daily_means as sdm
 from airshed.streaming import kept_tables as kept
@@ -89,7 +89,7 @@ def city_kpis_latest_energy(spark: SparkSession, root: str) -> DataFrame:
 def enriched_report_by_month(spark: SparkSession, root: str) -> DataFrame:
     """The report stored partitioned by month (all months), read back."""
     return rp.write_report_by_month(rp.enriched_report(read_tables(spark, root)),
-                                    stored_table(spark, root, "enriched_report_by_month"))
+                                    table_path(spark, root, "enriched_report_by_month"))
 
 
 def weather_from_responses(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""Tables that jobs store and later runs replace, in whole or in part.
+"""Tables that jobs store and later runs replace, whole or by partitions.
 
-Every write goes to a new folder and then adds one line to a small log; the log
-tells which folders are current.  A run may therefore read the table that it
-replaces, readers never see half a table, and a run that dies before its log
-line changes nothing.  Old folders stay until someone clears them away.
+``StoredTable`` replaces a whole table: a run writes a new folder and then makes
+it the current one, so it may read the table that it replaces and readers never
+see half a table.  ``PartitionedTable`` replaces only the partitions that have
+new rows, by Spark's partition overwrite.  Both remember how far their input was
+read.  A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,14 +12,44 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.session import checkpoint_root
 
-_LOG = "version long, folder string, columns string, key string, low string, high string, mark string"
+
+def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The Parquet rows under a path; None if nothing was written there."""
+    try:
+        return spark.read.schema(schema).option("ignoreMissingFiles", True).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+class _Note:
+    """The last of the rows written to a path, each with a higher ``version``.
+
+    Two folders take turns, so that one row is always whole and old ones go.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str):
+        self.spark, self.path, self.columns = spark, path, f"version long, {columns}"
+
+    def last(self) -> Row | None:
+        rows = read_if_there(self.spark, self.path, self.columns)
+        return rows and rows.orderBy(F.desc("version")).first()
+
+    def write(self, *values) -> None:
+        last = self.last()
+        version = last.version + 1 if last else 1
+        self.spark.createDataFrame([(version, *values)], self.columns).coalesce(1).write.mode("overwrite").parquet(
+            f"{self.path}/turn={version % 2}")
 
 
 class StoredTable:
@@ -26,51 +57,98 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
-
-    def _log(self) -> list[Row]:
-        """One row per write, newest first."""
-        log = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/log")
-        if not log.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).exists(log):
-            return []
-        return self.spark.read.schema(_LOG).parquet(f"{self.path}/log").orderBy(F.desc("version")).collect()
+        self._current = _Note(spark, f"{self.path}/current", "folder string, columns string, mark string")
 
     def mark(self) -> str | None:
         """The ``mark`` of the last write."""
-        log = self._log()
-        return log[0].mark if log else None
+        current = self._current.last()
+        return current and current.mark
+
+    def _read(self, folder: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(folder).select(schema.names)
 
     def read(self) -> DataFrame | None:
         """The current rows; None before the first write."""
-        found, newer = None, F.lit(False)
-        for entry in self._log():
-            schema = T.StructType.fromJson(json.loads(entry.columns))
-            rows = self.spark.read.schema(schema).parquet(entry.folder).select(schema.names)
-            rows = rows if found is None else rows.where(~newer)
-            found = rows if found is None else found.unionByName(rows)
-            if entry.key is None or not (entry.low or entry.high):
-                break
-            key = F.col(entry.key)
-            newer |= ((key >= entry.low) if entry.low else F.lit(True)) & (
-                (key <= entry.high) if entry.high else F.lit(True))
-        return found
-
-    def replace(self, rows: DataFrame, key: str | None = None, low: str | None = None,
-                high: str | None = None, mark: str | None = None) -> DataFrame:
-        """Replace the table, or with ``key`` the rows whose key lies from ``low`` to ``high``.
-
-        ``rows`` must lie in that range too; they are partitioned by the key.
+        current = self._current.last()
+        return current and self._read(current.folder, T.StructType.fromJson(json.loads(current.columns)))
+
+    def replace(self, rows: DataFrame, partition_by: str | None = None, mark: str | None = None) -> DataFrame:
+        """Replace the table and return its new rows.
+
         ``mark`` is stored with the write, for instance how far an input was read.
+        Old folders stay until someone clears them away.
+        """
+        folder = f"{self.path}/{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*[partition_by] * (partition_by is not None)).parquet(folder)
+        self._current.write(folder, rows.schema.json(), mark)
+        return self._read(folder, rows.schema)
+
+
+class PartitionedTable:
+    """Rows under ``path`` in one folder for each value of ``keys``, replaced a few at a time.
+
+    New partitions are written aside first and then put in place.  A run that
+    stops between the two is finished by the next one, so rows may be computed
+    from the very partitions that they replace.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+        self.spark, self.path, self.schema, self.keys = spark, path.rstrip("/"), schema, list(keys)
+        self._state = _Note(spark, f"{self.path}/state", "mark string, emptied array<string>, in_place boolean")
+
+    def _finished(self) -> Row | None:
+        """The last state, after putting in place what a stopped run left aside."""
+        state = self._state.last()
+        if state and not state.in_place:
+            self._put_in_place(state.mark, state.emptied)
+        return state
+
+    def mark(self) -> str | None:
+        """The ``mark`` of the last write."""
+        state = self._finished()
+        return state and state.mark
+
+    def read(self) -> DataFrame:
+        """All rows; none before the first write."""
+        self._finished()
+        rows = read_if_there(self.spark, f"{self.path}/rows", self.schema)
+        return self.spark.createDataFrame([], self.schema) if rows is None else rows.select(self.schema.names)
+
+    def replace_partitions(self, rows: DataFrame, covering: Column | None = None, mark: str | None = None) -> DataFrame:
+        """Replace every partition that ``rows`` has rows for; returns the table.
+
+        ``covering`` is a condition on the keys: partitions that meet it and have
+        no new rows become empty.  All others keep their files.
         """
-        version = max((e.version for e in self._log()), default=0) + 1
-        folder = f"{self.path}/{version:06d}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*[key] * (key is not None)).parquet(folder)
-        entry = (version, folder, rows.schema.json(), key, low, high, mark)
-        self.spark.createDataFrame([entry], _LOG).coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+        self._finished()
+        aside = f"{self.path}/aside"
+        (rows.select(self.schema.names).hint("rebalance", *self.keys)
+         .write.partitionBy(*self.keys).mode("overwrite").parquet(aside))
+        folders = []
+        if covering is not None:  # Partitions are few, and only the names of their folders are read.
+            stored, new = (t.select(self.keys).distinct() for t in (
+                self.read().where(covering), self.spark.read.schema(self.schema).parquet(aside)))
+            folders = ["/".join(f"{k}={row[k]}" for k in self.keys) for row in stored.exceptAll(new).collect()]
+        self._state.write(mark, folders, False)
+        self._put_in_place(mark, folders)
         return self.read()
 
+    def _put_in_place(self, mark: str | None, emptied: list[str]) -> None:
+        self.spark.read.schema(self.schema).parquet(f"{self.path}/aside").write.partitionBy(*self.keys).mode(
+            "overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/rows")
+        for folder in emptied:
+            others = T.StructType([f for f in self.schema if f.name not in self.keys])
+            self.spark.createDataFrame([], others).write.mode("overwrite").parquet(f"{self.path}/rows/{folder}")
+        self._state.write(mark, emptied, True)
 
-def stored_table(spark: SparkSession, root: str, name: str) -> StoredTable:
-    """The table ``name`` of the data set in ``root``, always at the same place in the shared folder."""
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the table ``name`` of the data set in ``root`` is stored, always the same place in the shared folder."""
     root = root.rstrip("/")
     data_set = f"{root.rsplit('/', 1)[-1]}-{zlib.crc32(root.encode()):08x}"
-    return StoredTable(spark, f"{checkpoint_root(spark)}/tables/{data_set}/{name}")
+    return f"{checkpoint_root(spark)}/tables/{data_set}/{name}"
+
+
+def stored_table(spark: SparkSession, root: str, name: str) -> StoredTable:
+    """The table ``name`` of the data set in ``root``, replaced as a whole."""
+    return StoredTable(spark, table_path(spark, root, name))

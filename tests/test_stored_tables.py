@@ -1,10 +1,13 @@
 import datetime as dt
 
+import pytest
+from pyspark.sql import types as T
+
 from airshed.operators.energy import merge_latest_energy
 from airshed.plans.loads import merge_loads
 from airshed.operators.readings import city_daily_stats
 from airshed.plans.report import REPORT_COLUMNS, write_report_by_month
-from airshed.sources.stored import StoredTable
+from airshed.sources.stored import PartitionedTable, StoredTable
 from airshed.sources.tables import read_table
 
 
@@ -24,7 +27,7 @@ def report(spark, days):
 
 
 def test_a_rerun_replaces_exactly_its_months(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path / "months"))
+    table = str(tmp_path / "months")
     day = lambda month: dt.date(2024, month, 15)
     write_report_by_month(report(spark, [(day(m), 1.0) for m in (1, 2, 3, 4)]), table)
     # February has no rows any more, March has new ones, the others are not asked for.
@@ -58,3 +61,20 @@ def test_loads_of_any_size_give_the_daily_means(spark, data_dir, tmp_path):
     merge_loads(readings.where("loaded_at < '2024-06-10'"), meta, table, dt.timedelta(days=70))
     got = merge_loads(readings, meta, table, dt.timedelta(days=150)).select(columns)
     assert got.count() == want.count() and got.exceptAll(want).isEmpty()
+
+
+def test_untouched_partitions_keep_their_files_and_stopped_writes_are_finished(spark, tmp_path, monkeypatch):
+    schema = T.StructType.fromDDL("x long, part int")
+    open_table = lambda: PartitionedTable(spark, str(tmp_path / "parts"), schema, ["part"])
+    rows = lambda *values: spark.createDataFrame(values, schema)
+    files = lambda part: sorted(p.name for p in tmp_path.glob(f"parts/rows/part={part}/*.parquet"))
+    assert open_table().read().count() == 0 and open_table().mark() is None
+    open_table().replace_partitions(rows((1, 0), (2, 1)), mark="first")
+    before = files(1)
+    table = open_table()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(table, "_put_in_place", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):  # new rows come from the partition that they replace
+            table.replace_partitions(table.read().where("part = 0").selectExpr("x + 10 AS x", "part"), mark="second")
+    assert open_table().mark() == "second"
+    assert sorted(map(tuple, open_table().read().collect())) == [(2, 1), (11, 0)] and files(1) == before
