@@ -29,6 +29,7 @@ from airshed.sources.stored import stored_table, table_path
 from airshed.sources.tables import read_tables, stream_table
 from airshed.streaming import daily_means as sdm
 from airshed.streaming import kept_tables as kept
+from airshed.streaming import report as sr
 
 
 def _registry(spark: SparkSession, root: str) -> DataFrame:
@@ -423,6 +424,15 @@ def _follow(spark: SparkSession, root: str, job: str, merge: kept.Merge,
     return table
 
 
+def stream_enriched_report(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched report kept current by the readings stream."""
+    t, folder = read_tables(spark, root), table_path(spark, root, "stream_enriched_report")
+    weather = stored_table(spark, root, "stream_report_weather").replace(wx.weather_with_fallback(t.weather_responses))
+    sr.keep_report_current(stream_table(spark, f"{root}/air_quality.parquet", "air_quality"), _registry(spark, root),
+                           t.energy, weather, folder).awaitTermination()
+    return sr.report_table(spark, f"{folder}/report").read().select(*rp.REPORT_COLUMNS)
+
+
 def stream_load_hour_counts(spark: SparkSession, root: str) -> DataFrame:
     """Readings and unusable readings per hour of load time."""
     return _follow(spark, root, "stream_load_hour_counts", kept.load_hour_counts).read()
