@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators import anomalies as an
 from airshed.operators import daily as dy
 from airshed.operators import energy as en
 from airshed.operators import forecast as fc
 from airshed.operators import readings as rd
+from airshed.operators import regions as rn
 from airshed.operators import registry as rg
 from airshed.operators import requests as rq
 from airshed.operators import reviews as rv
@@ -362,6 +364,18 @@ def robust_reading_outliers(spark: SparkSession, root: str) -> DataFrame:
     return rd.robust_reading_outliers(read_tables(spark, root).air_quality)
 
 
+def reading_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading with its distance from its station's normal AQI and CO2."""
+    readings = read_tables(spark, root).air_quality
+    model = stored_table(spark, root, "station_models").replace(an.fit_station_models(readings))
+    return an.score_readings(readings, model)
+
+
+def station_kmeans_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Registered stations in eight regions by location."""
+    return rn.station_regions(read_tables(spark, root).station_meta)
+
+
 def sigma_clipped_station_means(spark: SparkSession, root: str) -> DataFrame:
     return rd.sigma_clipped_station_means(read_tables(spark, root).air_quality)
 

@@ -14,7 +14,6 @@ import uuid
 import zlib
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,16 +21,6 @@ from pyspark.sql import types as T
 from airshed.session import checkpoint_root
 
 
-def read_if_there(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
-    """The Parquet rows under a path; None if nothing was written there."""
-    try:
-        return spark.read.schema(schema).option("ignoreMissingFiles", True).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 class _Note:
     """The last of the rows written to a path, each with a higher ``version``.
 
@@ -42,14 +31,18 @@ class _Note:
         self.spark, self.path, self.columns = spark, path, f"version long, {columns}"
 
     def last(self) -> Row | None:
-        rows = read_if_there(self.spark, self.path, self.columns)
-        return rows and rows.orderBy(F.desc("version")).first()
+        # Without any row yet, an empty table spares a failing read.
+        self._write(0, [], "ignore")
+        return (self.spark.read.schema(self.columns).option("ignoreMissingFiles", True).parquet(self.path)
+                .orderBy(F.desc("version")).first())
 
     def write(self, *values) -> None:
         last = self.last()
         version = last.version + 1 if last else 1
-        self.spark.createDataFrame([(version, *values)], self.columns).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.path}/turn={version % 2}")
+        self._write(version % 2, [(version, *values)], "overwrite")
+
+    def _write(self, turn: int, rows: list[tuple], mode: str) -> None:
+        self.spark.createDataFrame(rows, self.columns).coalesce(1).write.mode(mode).parquet(f"{self.path}/turn={turn}")
 
 
 class StoredTable:
@@ -110,9 +103,9 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
-        self._finished()
-        rows = read_if_there(self.spark, f"{self.path}/rows", self.schema)
-        return self.spark.createDataFrame([], self.schema) if rows is None else rows.select(self.schema.names)
+        if not self._finished():
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/rows").select(self.schema.names)
 
     def replace_partitions(self, rows: DataFrame, covering: Column | None = None, mark: str | None = None) -> DataFrame:
         """Replace every partition that ``rows`` has rows for; returns the table.
