@@ -459,16 +459,18 @@ def stream_station_latest_reading(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_aqi_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Station-days above the unhealthy threshold, each raised once."""
-    alerts = _follow(spark, root, "stream_aqi_alerts", kept.station_day_alerts, kept.new_alerts).read()
+    folder = table_path(spark, root, "stream_aqi_alerts")
+    kept.keep_alerts(stream_table(spark, f"{root}/air_quality.parquet", "air_quality"), folder).awaitTermination()
     cities = rg.station_registry(read_tables(spark, root).station_meta).select("station_id", "city")
-    return alerts.join(cities, "station_id", "left").select(
+    return kept.alerts_table(spark, folder).read().join(cities, "station_id", "left").select(
         "station_id", "date", "city", "max_aqi", "first_loaded_at")
 
 
 def stream_dedup_readings(spark: SparkSession, root: str) -> DataFrame:
     """The readings without deliveries repeated within eight days."""
-    return kept.rows_of_batches(_follow(spark, root, "stream_dedup_readings", kept.recent_deliveries,
-                                        kept.first_deliveries))
+    folder = table_path(spark, root, "stream_dedup_readings")
+    kept.keep_first_deliveries(stream_table(spark, f"{root}/air_quality.parquet", "air_quality"), folder).awaitTermination()
+    return spark.read.parquet(f"{folder}/kept")
 
 
 def stream_weather_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -32,17 +32,21 @@ class _Note:
 
     def last(self) -> Row | None:
         # Without any row yet, an empty table spares a failing read.
-        self._write(0, [], "ignore")
+        self._write(0, None, "ignore")
         return (self.spark.read.schema(self.columns).option("ignoreMissingFiles", True).parquet(self.path)
                 .orderBy(F.desc("version")).first())
 
     def write(self, *values) -> None:
         last = self.last()
         version = last.version + 1 if last else 1
-        self._write(version % 2, [(version, *values)], "overwrite")
-
-    def _write(self, turn: int, rows: list[tuple], mode: str) -> None:
-        self.spark.createDataFrame(rows, self.columns).coalesce(1).write.mode(mode).parquet(f"{self.path}/turn={turn}")
+        self._write(version % 2, (version, *values), "overwrite")
+
+    def _write(self, turn: int, row: tuple | None, mode: str) -> None:
+        columns = T.StructType.fromDDL(self.columns)
+        values = row or [None] * len(columns)
+        self.spark.range(0, int(row is not None), numPartitions=1).select(*[
+            F.lit(value).cast(c.dataType).alias(c.name) for c, value in zip(columns, values)]).write.mode(mode).parquet(
+            f"{self.path}/turn={turn}")
 
 
 class StoredTable:
