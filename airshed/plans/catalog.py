@@ -51,7 +51,7 @@ def incremental_city_daily_merge(spark: SparkSession, root: str) -> DataFrame:
     """The daily means kept current load by load, a quarter of a year at a time."""
     t = read_tables(spark, root)
     return inc.merge_loads(t.air_quality, t.station_meta,
-                           stored_table(spark, root, "incremental_city_daily"))
+                           table_path(spark, root, "incremental_city_daily"))
 
 
 def enriched_report(spark: SparkSession, root: str) -> DataFrame:

@@ -1,49 +1,81 @@
 """City daily means kept current by merging each new load of readings.
 
-The stored table holds exact sums per city and day.  A run adds the sums of the
-readings loaded since the last one, so earlier readings are never read again,
-and stores how far it got together with the new table: a run that is stopped
-either counts in full or not at all.
+A run finds the city-days that the readings since the last one touch, computes
+just those anew from all readings loaded so far, and replaces their months.  How
+far it got is stored with the rows, so a run that is stopped either counts in
+full or not at all.  Stations that moved to another city since the last run have
+their days in both cities computed anew as well.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from airshed.operators.readings import city_partials, finish_means, station_day_partials, usable_readings
-from airshed.sources.stored import StoredTable
+from airshed.functions.dates import month_start
+from airshed.operators.readings import means_from_partials, station_day_partials, usable_readings
+from airshed.operators.registry import station_registry
+from airshed.session import job_folder
+from airshed.sources.stored import PartitionedTable, StoredTable
 
-_SUMS = ("aqi_units", "aqi_n", "co2_units", "co2_n", "n_readings")
+MEANS = ["city", "date", "aqi_mean", "co2_mean", "n_readings", "last_loaded_at"]
 BATCH = dt.timedelta(days=92)
 
 
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("city", "date").agg(*[F.sum(c).alias(c) for c in _SUMS],
-                                            F.max("last_loaded_at").alias("last_loaded_at"))
+def merged_means(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The stored means, partitioned by month; the mark is the last load time merged, in UTC microseconds."""
+    return PartitionedTable(spark, f"{folder}/means", T.StructType.fromDDL(
+        "city string, date date, aqi_mean double, co2_mean double, n_readings long, last_loaded_at timestamp, month date"), ["month"])
 
 
-def merge_load(readings: DataFrame, station_meta: DataFrame, table: StoredTable, upto: int) -> DataFrame:
-    """Merge the readings loaded after the last committed cutoff, up to ``upto`` (UTC microseconds)."""
-    since, loaded = table.mark(), F.col("loaded_at")
-    new = readings.where(loaded <= F.timestamp_micros(F.lit(upto)))
-    if since is not None:
-        new = new.where(loaded > F.timestamp_micros(F.lit(int(since))))
-    sums = _summed(city_partials(station_day_partials(usable_readings(new)), station_meta))
-    current = table.read()
-    merged = sums if current is None else _summed(current.unionByName(sums))
-    return table.replace(merged, mark=str(upto))
+def merge_load(readings: DataFrame, cities: DataFrame, moved: DataFrame, table: PartitionedTable, upto: int) -> None:
+    """Merge the readings loaded after the last committed cutoff, up to ``upto`` (UTC microseconds).
 
+    ``cities`` holds each station's city, ``moved`` the earlier city of stations
+    whose city has changed.
+    """
+    spark, since, loaded = readings.sparkSession, table.mark(), F.unix_micros("loaded_at")
+    seen = usable_readings(readings.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(upto))))
+    days = seen.where(loaded > int(since)) if since is not None else seen
+    days = days.select("station_id", "date").distinct()
+    moved_days = seen.join(moved, "station_id").select("station_id", "date", "old_city").distinct()
+    path = job_folder(spark, "touched_city_days")
+    (days.unionByName(moved_days.select("station_id", "date")).join(cities, "station_id").select("city", "date")
+     .unionByName(moved_days.where("old_city IS NOT NULL").select(F.col("old_city").alias("city"), "date"))
+     .distinct().withColumn("month", month_start("date")).write.parquet(path))
+    touched = spark.read.parquet(path)
+    months = [r.month for r in touched.select("month").distinct().collect()]  # few, whatever the number of readings
+    partials = station_day_partials(seen.join(touched.select("date").distinct(), "date", "left_semi"))
+    new = means_from_partials(partials.join(cities, "station_id").join(touched, ["city", "date"], "left_semi"), ["city", "date"])
+    kept = table.read().where(F.col("month").isin(months)).join(touched, ["city", "date"], "left_anti")
+    table.replace_partitions(new.withColumn("month", month_start("date")).select(kept.columns).unionByName(kept),
+                             covering=F.col("month").isin(months), mark=str(upto))
 
-def merge_loads(readings: DataFrame, station_meta: DataFrame, table: StoredTable,
-                batch: dt.timedelta = BATCH) -> DataFrame:
+
+def merge_loads(readings: DataFrame, station_meta: DataFrame, folder: str, batch: dt.timedelta = BATCH) -> DataFrame:
     """Merge everything not merged yet in batches of load time; returns the current means."""
+    spark = readings.sparkSession
+    table, registry = merged_means(spark, folder), StoredTable(spark, f"{folder}/cities")
+    current = station_registry(station_meta).where("city IS NOT NULL").select("station_id", "city")
+    before = registry.read()
+    before = (current.limit(0) if before is None else before).withColumnRenamed("city", "old_city")
+    moved = before.join(current, "station_id", "full").where(~F.col("city").eqNullSafe(F.col("old_city"))).select(
+        "station_id", "old_city")
+    path = job_folder(spark, "moved_stations")
+    moved.where(F.lit(registry.mark() is not None)).write.parquet(path)
+    moved = spark.read.parquet(path)
+    # Stored apart, so that the mark of the last finished run still names the cities it used.
+    cities = StoredTable(spark, f"{folder}/next_cities").replace(current)
     first, last = readings.agg(F.min(F.unix_micros("loaded_at")), F.max(F.unix_micros("loaded_at"))).first()
     done = table.mark()
     upto = int(done) if done is not None else (first or 0) - 1
-    while table.mark() is None or upto < (last or 0):
-        upto = min(upto + int(batch.total_seconds() * 1e6), last or 0)
-        merge_load(readings, station_meta, table, upto)
-    return finish_means(table.read(), ["city", "date"])
+    if done is not None and not moved.isEmpty():
+        merge_load(readings, cities, moved, table, upto)
+    while upto < (last or 0):
+        upto = min(upto + int(batch.total_seconds() * 1e6), last)
+        merge_load(readings, cities, moved.limit(0), table, upto)
+    registry.replace(cities, mark="finished")
+    return table.read().select(MEANS)

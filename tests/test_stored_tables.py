@@ -8,7 +8,7 @@ from airshed.plans.loads import merge_loads
 from airshed.operators.readings import city_daily_stats
 from airshed.plans.report import REPORT_COLUMNS, write_report_by_month
 from airshed.sources.stored import PartitionedTable, StoredTable
-from airshed.sources.tables import read_table
+from airshed.sources.tables import SCHEMAS, read_table
 
 
 def test_a_table_can_be_replaced_while_it_is_read(spark, tmp_path):
@@ -56,7 +56,7 @@ def test_loads_of_any_size_give_the_daily_means(spark, data_dir, tmp_path):
     readings, meta = (read_table(spark, f"{data_dir}/odd", n) for n in ("air_quality", "station_meta"))
     columns = ["city", "date", "aqi_mean", "co2_mean", "n_readings", "last_loaded_at"]
     want = city_daily_stats(readings, meta).select(columns)
-    table = StoredTable(spark, str(tmp_path / "loads"))
+    table = str(tmp_path / "loads")
     # The job stops in June and goes on later with other batches.
     merge_loads(readings.where("loaded_at < '2024-06-10'"), meta, table, dt.timedelta(days=70))
     got = merge_loads(readings, meta, table, dt.timedelta(days=150)).select(columns)
@@ -78,3 +78,27 @@ def test_untouched_partitions_keep_their_files_and_stopped_writes_are_finished(s
             table.replace_partitions(table.read().where("part = 0").selectExpr("x + 10 AS x", "part"), mark="second")
     assert open_table().mark() == "second"
     assert sorted(map(tuple, open_table().read().collect())) == [(2, 1), (11, 0)] and files(1) == before
+
+
+def test_a_load_touches_only_its_months_and_follows_moved_stations(spark, tmp_path):
+    at = lambda month, day: dt.datetime(2024, month, day, 5)
+    rows = [("A", f"2024-0{m}-01", 10 * m, 400.0, at(m, 2)) for m in (1, 2, 3)] + [("B", "2024-02-01", 60, 410.0, at(2, 2))]
+    places = [("A", "X", 0.0, 0.0, 1), ("B", "Y", 0.0, 0.0, 2)]
+    files = lambda: {p.parent.name: p.name for p in tmp_path.glob("means/rows/*/*.parquet")}
+
+    def merge(rows, places):
+        readings, meta = (spark.createDataFrame(r, SCHEMAS[n]) for r, n in ((rows, "air_quality"), (places, "station_meta")))
+        got = merge_loads(readings, meta, str(tmp_path))
+        want = city_daily_stats(readings, meta).select(got.columns)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+        return files()
+
+    first = merge(rows, places)
+    rows += [("A", "2024-03-05", 90, 401.0, at(3, 6)), ("B", "2024-03-01", 20, 402.0, at(3, 6))]
+    second = merge(rows, places)
+    changed = {month for month in second if first.get(month) != second[month]}
+    assert changed == {"month=2024-03-01"} and merge(rows, places) == second
+    # Station B turns out to stand in X; Y has no readings left, and January no change.
+    third = merge(rows, [places[0], ("B", "X", 0.0, 0.0, 2)])
+    assert third["month=2024-01-01"] == first["month=2024-01-01"]
+    merge(rows, places[:1])
