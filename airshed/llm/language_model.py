@@ -118,7 +118,9 @@ def _store_pairs(folder: str, parts: int):
         as_context = [none, none, counts, counts == 1, counts == 2, counts > 2]
         words, columns, _ = sum_by_hash(np.concatenate((token[at], before[at])),
                                      [np.concatenate(c) for c in zip(as_word, as_context)])
-        found = pd.DataFrame([(part, words[at].tobytes(), np.array([c[at] for c in columns], np.uint32)
+        # Sums take twice the room only where one needs it.
+        kind = np.uint32 if max(c.max(initial=0) for c in columns) < 1 << 32 else np.uint64
+        found = pd.DataFrame([(part, words[at].tobytes(), np.array([c[at] for c in columns], kind)
                                .tobytes()) for part, at in by_part(words, parts)],
                              columns=["part", "words", "columns"])
         # The part's own totals travel with its first row.
@@ -133,7 +135,8 @@ def _store_words(folder: str):
     """Merge one part of the words and store it."""
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        packed = [np.frombuffer(c, np.uint32).reshape(len(WORD_COLUMNS), -1) for c in rows["columns"]]
+        packed = [np.frombuffer(c, np.uint32 if len(c) == len(w) // 2 * len(WORD_COLUMNS) else np.uint64)
+                  .reshape(len(WORD_COLUMNS), -1).astype(np.int64) for w, c in zip(rows["words"], rows["columns"])]
         words, columns, _ = sum_by_hash(_unpack(rows["words"], np.uint64),
                                      list(np.concatenate(packed, axis=1)))
         columns = dict(zip(WORD_COLUMNS, columns))

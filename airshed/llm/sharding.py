@@ -40,12 +40,13 @@ def assign_shards(docs: DataFrame, key: str, shards: int) -> DataFrame:
     """Add ``shard`` and ``grown_shard``, the shard if there were one more.
 
     The key is hashed first, so runs of neighbouring ids spread evenly.  Null
-    keys share one shard; rows with the same key are always together.
+    keys share one shard; rows with the same key are always together.  Where the
+    table has a column of either name already, the new one gets an underscore more.
     """
     hashed = free_name(docs, "key_hash")
     keyed = docs.withColumn(hashed, F.xxhash64(key))
     at = len(docs.columns)
-    names = [*docs.columns, "shard", "grown_shard"]
+    names = [*docs.columns, free_name(docs, "shard"), free_name(docs, "grown_shard")]
 
     def run(batches):
         for batch in batches:
@@ -58,27 +59,24 @@ def assign_shards(docs: DataFrame, key: str, shards: int) -> DataFrame:
     return keyed.mapInArrow(run, schema)
 
 
-def number_slots(stored: DataFrame) -> DataFrame:
+def number_slots(stored: DataFrame, shard: str = "shard") -> DataFrame:
     """Add ``slot``, each row's place in its shard, from 0 without gaps.
 
-    ``stored`` must be read from Parquet files with a ``shard`` column.  Rows
-    are numbered within blocks of a file, and each block starts after the rows
-    that the blocks before it have in that shard, so no shard has to pass
-    through one task.
+    ``stored`` must be read from Parquet files with a column ``shard``.  Rows are
+    numbered within blocks of a file, and each block starts after the rows that
+    the blocks before it have in that shard, so no shard has to pass through one
+    task.  All columns keep their values; if one is called ``slot``, the new one
+    gets an underscore more.
     """
-    block = {"file": F.col("_metadata.file_name"),
-             "block": F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)}
-    rows = stored.select("*", *[c.alias(n) for n, c in block.items()],
-                         F.col("_metadata.row_index").alias("row"))
-    cell = ["shard", "file", "block"]
-    before = Window.partitionBy("shard").orderBy("file", "block").rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = (rows.groupBy(cell).count()
-              .select(*cell, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")))
-    place = F.row_number().over(Window.partitionBy(cell).orderBy("row"))
-    return (rows.withColumn("place", place).join(starts, cell)
-            .withColumn("slot", F.col("start") + F.col("place") - 1)
-            .select(*stored.columns, "slot"))
+    file, block, row, start, place, slot = (free_name(stored, n) for n in ("file", "block", "row", "start", "place", "slot"))
+    rows = stored.select("*", F.col("_metadata.file_name").alias(file), F.col("_metadata.row_index").alias(row),
+                         F.floor(F.col("_metadata.row_index") / BLOCK_ROWS).alias(block))
+    cell = [shard, file, block]
+    before = Window.partitionBy(shard).orderBy(file, block).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(cell).agg(F.count(F.lit(1)).alias(place))
+    starts = counts.select(*cell, F.coalesce(F.sum(place).over(before), F.lit(0)).alias(start))
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(cell).orderBy(row)))
+    return numbered.join(starts, cell).withColumn(slot, F.col(start) + F.col(place) - 1).select(*stored.columns, slot)
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:

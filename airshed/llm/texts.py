@@ -42,11 +42,13 @@ def with_measures(df: DataFrame, start: Callable[[], Measure], fields: str,
     """Add columns computed from each whole text, in one pass and without a shuffle.
 
     ``start`` runs once per task and returns the function that measures a
-    slice of texts; ``fields`` is the DDL of the columns it returns.
+    slice of texts; ``fields`` is the DDL of the columns it returns.  Where the
+    table has a column of that name already, the new one gets an underscore more.
     """
-    added = T.StructType.fromDDL(fields)
     kept = [i for i, c in enumerate(df.columns) if not (drop_text and c == text)]
-    schema = T.StructType([df.schema.fields[i] for i in kept] + added.fields)
+    others = [df.columns[i] for i in kept]
+    added = [T.StructField(free_name(others, f.name), f.dataType) for f in T.StructType.fromDDL(fields)]
+    schema = T.StructType([df.schema.fields[i] for i in kept] + added)
     at = df.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,9 +66,9 @@ def id_bucket(column: str, buckets: int) -> F.Column:
     return F.coalesce(F.crc32(F.col(column).cast("string").cast("binary")) % buckets, F.lit(-1))
 
 
-def free_name(df: DataFrame, wanted: str) -> str:
-    """A column name close to ``wanted`` that the table does not have yet."""
-    taken = {c.lower() for c in df.columns}
+def free_name(df: DataFrame | list[str], wanted: str) -> str:
+    """A column name close to ``wanted`` that the table or list does not have yet."""
+    taken = {c.lower() for c in (df if isinstance(df, list) else df.columns)}
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
