@@ -35,11 +35,22 @@ def _has(m: Column, key: str) -> Column:
     return F.coalesce(F.map_contains_key(m, F.lit(key)), F.lit(False))
 
 
+def is_json(text: str) -> Column:
+    """Whether a column's whole text is one JSON value.
+
+    Spark's parsers stop at the end of the first value.  Text after it breaks an
+    object or a list that is built around the column, so both must parse.
+    """
+    wrapped = [F.concat(F.lit(before), F.col(text), F.lit(after)) for before, after in (('{"a":', ',"b":0}'), ("[", "]"))]
+    return F.try_parse_json(wrapped[0]).isNotNull() & F.try_parse_json(wrapped[1]).isNotNull()
+
+
 def parse_attempts(responses: DataFrame) -> DataFrame:
     """One row per distinct attempt with parsed arrays and ``failure``: null
     for a usable attempt, else why it failed (``timeout``, ``http_error``,
     ``transport_error``, ``invalid_json``, ``null_daily``, ``null_time``,
-    ``null_metric``, ``bad_metric``, ``missing_metric`` or ``short_metric``)."""
+    ``null_metric``, ``bad_metric``, ``missing_metric`` or ``short_metric``).
+    A JSON value other than an object is usable and has no days."""
     top = F.from_json("body", "map<string,string>")
     base = responses.dropDuplicates(["response_id"]).withColumn("_top", top)
     t, d = F.col("_top"), F.col("_daily")
@@ -71,7 +82,7 @@ def parse_attempts(responses: DataFrame) -> DataFrame:
     failure = (F.when(status.isNull(), "timeout")
                .when((status < 200) | (status > 299), "http_error")
                .when(F.col("error").isNotNull(), "transport_error")
-               .when(t.isNull(), "invalid_json")
+               .when(~is_json("body"), "invalid_json")
                .when(daily_null, "null_daily")
                .when(time_null, "null_time")
                .when(metric_null, "null_metric")

@@ -26,7 +26,7 @@ from airshed.operators import weather as wx
 from airshed.plans import loads as inc
 from airshed.plans import publishing as pb
 from airshed.plans import report as rp
-from airshed.session import job_folder
+from airshed.sources import weather_api as wa
 from airshed.sources.stored import stored_table, table_path
 from airshed.sources.tables import read_tables, stream_table
 from airshed.streaming import daily_means as sdm
@@ -48,7 +48,7 @@ def city_daily_means(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_city_daily_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The daily means kept current load by load, a quarter of a year at a time."""
+    """The daily means kept current load by load, half a year at a time."""
     t = read_tables(spark, root)
     return inc.merge_loads(t.air_quality, t.station_meta,
                            table_path(spark, root, "incremental_city_daily"))
@@ -67,8 +67,8 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enriched_report_csv(spark: SparkSession, root: str) -> DataFrame:
-    """The report written as CSV and read back with its schema."""
-    path = job_folder(spark, "enriched_report_csv")
+    """The report written as CSV, always at the same place, and read back with its schema."""
+    path = table_path(spark, root, "enriched_report_csv")
     rp.write_report_csv(rp.enriched_report(read_tables(spark, root)), path)
     return rp.read_report_csv(spark, path)
 
@@ -109,6 +109,22 @@ def weather_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     return wx.weather_of_attempts(attempts)
 
 
+def fetch_weather(spark: SparkSession, root: str, start_date: str = "2024-01-01", end_date: str = "2024-12-31",
+                  transport: wa.Transport = wa.http_get) -> DataFrame:
+    """Weather of the year for every city with coordinates, over HTTP; the log of all attempts so far.
+
+    A city lies at its first station, or at its profile's centre if it has none.
+    """
+    t = read_tables(spark, root)
+    stations = rg.first_station_per_city(t.station_meta).select(
+        "city", F.col("lat").alias("station_lat"), F.col("lon").alias("station_lon"))
+    ranges = t.city_profiles.select("city", "lat", "lon").join(stations, "city", "full").select(
+        "city", F.coalesce("station_lat", "lat").alias("lat"), F.coalesce("station_lon", "lon").alias("lon"),
+        F.lit(start_date).alias("start_date"), F.lit(end_date).alias("end_date"))
+    return wa.fetch_missing_weather(ranges.where("lat IS NOT NULL AND lon IS NOT NULL"),
+                                    table_path(spark, root, "fetched_weather"), transport)
+
+
 def offline_weather(spark: SparkSession, root: str) -> DataFrame:
     """Synthetic weather for every profiled city and day of 2024."""
     return wx.offline_weather(read_tables(spark, root).city_profiles)

@@ -22,7 +22,7 @@ from airshed.session import job_folder
 from airshed.sources.stored import PartitionedTable, StoredTable
 
 MEANS = ["city", "date", "aqi_mean", "co2_mean", "n_readings", "last_loaded_at"]
-BATCH = dt.timedelta(days=92)
+BATCH = dt.timedelta(days=184)
 
 
 def merged_means(spark: SparkSession, folder: str) -> PartitionedTable:
@@ -31,7 +31,8 @@ def merged_means(spark: SparkSession, folder: str) -> PartitionedTable:
         "city string, date date, aqi_mean double, co2_mean double, n_readings long, last_loaded_at timestamp, month date"), ["month"])
 
 
-def merge_load(readings: DataFrame, cities: DataFrame, moved: DataFrame, table: PartitionedTable, upto: int) -> None:
+def merge_load(readings: DataFrame, cities: DataFrame, table: PartitionedTable, upto: int,
+               moved: DataFrame | None = None) -> None:
     """Merge the readings loaded after the last committed cutoff, up to ``upto`` (UTC microseconds).
 
     ``cities`` holds each station's city, ``moved`` the earlier city of stations
@@ -41,13 +42,19 @@ def merge_load(readings: DataFrame, cities: DataFrame, moved: DataFrame, table:
     seen = usable_readings(readings.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(upto))))
     days = seen.where(loaded > int(since)) if since is not None else seen
     days = days.select("station_id", "date").distinct()
-    moved_days = seen.join(moved, "station_id").select("station_id", "date", "old_city").distinct()
+    city_days = days.join(cities, "station_id").select("city", "date")
+    if moved is not None:
+        moved_days = seen.join(moved, "station_id").select("station_id", "date", "old_city").distinct()
+        city_days = city_days.unionByName(moved_days.join(cities, "station_id").select("city", "date")).unionByName(
+            moved_days.where("old_city IS NOT NULL").select(F.col("old_city").alias("city"), "date"))
     path = job_folder(spark, "touched_city_days")
-    (days.unionByName(moved_days.select("station_id", "date")).join(cities, "station_id").select("city", "date")
-     .unionByName(moved_days.where("old_city IS NOT NULL").select(F.col("old_city").alias("city"), "date"))
-     .distinct().withColumn("month", month_start("date")).write.parquet(path))
+    city_days.distinct().withColumn("month", month_start("date")).write.parquet(path)
     touched = spark.read.parquet(path)
     months = [r.month for r in touched.select("month").distinct().collect()]  # few, whatever the number of readings
+    # ISO days sort as text, so readings of other months can be skipped while the files are read.
+    text = F.substring("date", 1, 7)
+    near = readings.where((F.col("date") >= str(min(months, default=""))) & (text <= str(max(months, default=""))[:7]))
+    seen = usable_readings(near.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(upto))))
     partials = station_day_partials(seen.join(touched.select("date").distinct(), "date", "left_semi"))
     new = means_from_partials(partials.join(cities, "station_id").join(touched, ["city", "date"], "left_semi"), ["city", "date"])
     kept = table.read().where(F.col("month").isin(months)).join(touched, ["city", "date"], "left_anti")
@@ -73,9 +80,9 @@ def merge_loads(readings: DataFrame, station_meta: DataFrame, folder: str, batch
     done = table.mark()
     upto = int(done) if done is not None else (first or 0) - 1
     if done is not None and not moved.isEmpty():
-        merge_load(readings, cities, moved, table, upto)
+        merge_load(readings, cities, table, upto, moved)
     while upto < (last or 0):
         upto = min(upto + int(batch.total_seconds() * 1e6), last)
-        merge_load(readings, cities, moved.limit(0), table, upto)
+        merge_load(readings, cities, table, upto)
     registry.replace(cities, mark="finished")
     return table.read().select(MEANS)

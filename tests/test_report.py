@@ -146,6 +146,9 @@ def test_report_runs_are_logged(spark, folder, tmp_path):
 def test_stored_forms_of_the_report_are_equal(spark, folder):
     report = sorted(map(tuple, catalog.enriched_report(spark, folder).collect()))
     assert sorted(map(tuple, catalog.enriched_report_csv(spark, folder).collect())) == report
+    # A second run replaces the first.
+    again = catalog.enriched_report_csv(spark, folder)
+    assert sorted(map(tuple, again.collect())) == report and len({f.rsplit("/", 1)[0] for f in again.inputFiles()}) == 1
     by_month = catalog.enriched_report_by_month(spark, folder)
     assert sorted(map(tuple, by_month.drop("month").collect())) == report
     # Two publications of the first day's energy give it two rows.
