@@ -46,11 +46,12 @@ def _partitioned(rows: DataFrame) -> DataFrame:
 def city_day_sums(readings: DataFrame, cities: DataFrame) -> DataFrame:
     """Exact sums per city and day of a stream of readings, all batches so far included.
 
-    ``cities`` has one row per station with its city.
+    ``cities`` has one row per station with its city.  Spread out they are many
+    times as large as Spark reckons, so they are hashed in parts and never broadcast.
     """
     way = F.pmod(F.xxhash64("loaded_at", "aqi", "co2_ppm"), F.lit(SPREAD)).cast("int")
     ways = cities.where("city IS NOT NULL").select(
-        "station_id", "city", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("way"))
+        "station_id", "city", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("way")).hint("shuffle_hash")
     return (usable_readings(readings).withColumn("way", way).join(ways, ["station_id", "way"])
             .groupBy("city", "date").agg(
                 F.sum("aqi").alias("aqi_units"), F.count("aqi").alias("aqi_n"),
