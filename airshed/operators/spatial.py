@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.geo import chord_for_km, haversine_km, unit_vector
 from airshed.operators.registry import station_registry
-from airshed.session import checkpoint_root
+from airshed.session import checkpoint_root, job_folder
 
 #: Cells per unit length at each level of the nearest search, from about 1,600 km to 3 km.
 NEAREST_LEVELS = (4, 32, 256, 2048)
@@ -146,16 +146,62 @@ def smallest_linked(links: DataFrame) -> DataFrame:
     return groups.join(names, "place").select(F.col("node.name").alias("node"), "group")
 
 
+def _grouped(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """The nodes with column ``name`` replaced by the smallest name that the links (``a``, ``b``) lead to."""
+    found = smallest_linked(links).withColumnRenamed("node", name)
+    return nodes.join(found, name, "left").withColumn(name, F.coalesce("group", name)).drop("group")
+
+
+def linked_spots(spots: DataFrame, km: float) -> DataFrame:
+    """The ``spots`` with the smallest one (``clump``) that each reaches in steps of at most ``km``.
+
+    Pairs would grow with the square of how densely spots lie.  So spots are first
+    dealt into cells so small that all spots of a cell and the cells beside it are
+    within ``km``, and only cells are linked.  Spots are compared one by one just
+    where two clumps of cells come near each other.
+    """
+    reach = chord_for_km(km)
+    edge = reach / (2 * 3 ** 0.5) * (1 - 1e-9)
+
+    def cell(width: float) -> F.Column:
+        return F.struct(*[F.floor(v / width).alias(axis) for axis, v in zip("xyz", unit_vector(F.col("lat"), F.col("lon")))])
+
+    def around(at: str) -> F.Column:
+        return F.explode(F.array(*[F.struct(*[(F.col(f"{at}.{axis}") + s).alias(axis) for axis, s in zip("xyz", shift)])
+                                   for shift in product((-1, 0, 1), repeat=3)]))
+
+    dealt = spots.select("spot", "lat", "lon", cell(edge).alias("cell"), cell(reach * (1 + 1e-9)).alias("area"))
+    cells = dealt.groupBy("cell").agg(F.min("spot").alias("clump"))
+    beside = cells.select(F.col("clump").alias("a"), around("cell").alias("cell")).join(
+        cells.withColumnRenamed("clump", "b"), "cell").where("a < b").select("a", "b")
+    path = job_folder(spots.sparkSession, "linked_spots")
+    dealt.join(_grouped(cells, beside, "clump"), "cell").write.parquet(path)
+    dealt = spots.sparkSession.read.parquet(path)
+
+    # From areas as wide as the reach to their cells, and from those to spots.
+    def side(columns: list[str], end: str) -> DataFrame:
+        return dealt.select(*[F.col(c).alias(f"{c}_{end}") for c in columns]).distinct()
+
+    near = side(["area", "clump"], "a").select("*", around("area_a").alias("area_b")).join(
+        side(["area", "clump"], "b"), "area_b").where("clump_a < clump_b")
+    for end in "ab":
+        near = near.join(side(["area", "clump", "cell"], end), [f"area_{end}", f"clump_{end}"])
+    gaps = [F.greatest(F.abs(F.col(f"cell_a.{axis}") - F.col(f"cell_b.{axis}")) - 1, F.lit(0)) for axis in "xyz"]
+    near = near.where(sum(gap * gap for gap in gaps) <= (reach / edge) ** 2 * (1 + 1e-6))
+    for end in "ab":
+        near = near.join(side(["area", "clump", "cell", "lat", "lon"], end), [f"{c}_{end}" for c in ("area", "clump", "cell")])
+    close = haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) <= km
+    links = near.where(close).select(F.col("clump_a").alias("a"), F.col("clump_b").alias("b")).distinct()
+    return _grouped(dealt.select("spot", "clump"), links, "clump")
+
+
 def colocated_station_groups(station_meta: DataFrame, km: float = 0.5) -> DataFrame:
     """Registered stations grouped where they lie within ``km`` of each other,
     directly or through a chain; the smallest station id names the group."""
     stations = located(station_registry(station_meta)).select("station_id", "lat", "lon")
     spots = stations.groupBy("lat", "lon").agg(
         F.min("station_id").alias("spot"), F.count(F.lit(1)).alias("n_stations"))
-    links = pairs_within(spots, spots, km).where(F.col("a.spot") < F.col("b.spot")).select(
-        F.col("a.spot").alias("a"), F.col("b.spot").alias("b"))
-    linked = smallest_linked(links).withColumnRenamed("node", "spot")
-    grouped = spots.join(linked, "spot", "left").withColumn("group_id", F.coalesce("group", "spot"))
+    grouped = spots.join(linked_spots(spots, km).withColumnRenamed("clump", "group_id"), "spot")
     sizes = grouped.groupBy("group_id").agg(F.sum("n_stations").alias("group_size"))
     return stations.join(grouped.join(sizes, "group_id").select("lat", "lon", "group_id", "group_size"),
                          ["lat", "lon"]).select("station_id", "group_id", "group_size")

@@ -2,7 +2,9 @@
 
 
 import pytest
+from pyspark.sql import functions as F
 
+from airshed.operators import spatial as sp
 from airshed.streaming.report import city_day_sums
 
 
@@ -24,3 +26,19 @@ def plan(df) -> str:
 
 def test_cities_spread_for_a_stream_are_never_broadcast(tables):
     assert "Broadcast" not in plan(city_day_sums(*tables))
+
+
+def test_dense_stations_are_not_linked_pair_by_pair(spark, monkeypatch):
+    stations = spark.range(500).select(
+        F.format_string("S%03d", "id").alias("station_id"), F.lit("X").alias("city"), (F.col("id") % 25 / 5e4).alias("lat"),
+        (F.floor(F.col("id") / 25) / 5e4).alias("lon"), F.col("id").alias("src_order"))
+    links, smallest_linked = [], sp.smallest_linked
+
+    def counted(found):
+        links.append(found.count())
+        return smallest_linked(found)
+
+    monkeypatch.setattr(sp, "smallest_linked", counted)
+    groups = sp.colocated_station_groups(stations).select("group_id", "group_size").distinct().collect()
+    assert [tuple(r) for r in groups] == [("S000", 500)]
+    assert sum(links) < 500
