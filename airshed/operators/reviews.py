@@ -10,7 +10,7 @@ from airshed.functions.aqi import aqi_category
 from airshed.functions.dates import utc_day_start_micros
 from airshed.functions.rounding import UNIT_SCALE, exact_mean_r1, exact_units, r1
 from airshed.operators.daily import EXCEEDANCE_AQI, WEATHER_METRICS
-from airshed.operators.readings import city_partials, station_day_partials, usable_readings
+from airshed.operators.readings import city_readings, exact_sums
 from airshed.operators.registry import first_station_per_city
 
 #: A day is first published at 00:00 UTC this many days after its date.
@@ -44,9 +44,9 @@ def city_day_revisions(air_quality: DataFrame, station_meta: DataFrame) -> DataF
     day come from the same small partial sums.
     """
     early = F.unix_micros("loaded_at") < utc_day_start_micros("date", PUBLISHED_AFTER_DAYS)
-    partials = station_day_partials(usable_readings(air_quality).withColumn("early", early), "early")
+    partials = exact_sums(city_readings(air_quality, station_meta).withColumn("early", early), "city", "date", "early")
     columns = ("aqi_units", "aqi_n", "co2_units", "co2_n", "n_readings")
-    sums = city_partials(partials, station_meta).groupBy("city", "date").agg(
+    sums = partials.groupBy("city", "date").agg(
         *[F.sum(c).alias(f"final_{c}") for c in columns],
         *[F.sum(F.when(F.col("early"), F.col(c))).alias(f"first_{c}") for c in columns])
 

@@ -1,7 +1,7 @@
 """City daily means kept current by merging each new load of readings.
 
-A run finds the city-days that the readings since the last one touch, computes
-just those anew from all readings loaded so far, and replaces their months.  How
+A run finds the months that the readings since the last one touch, computes their
+city-days anew from all readings loaded so far, and replaces those with news.  How
 far it got is stored with the rows, so a run that is stopped either counts in
 full or not at all.  Stations that moved to another city since the last run have
 their days in both cities computed anew as well.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airshed.functions.dates import month_start
-from airshed.operators.readings import means_from_partials, station_day_partials, usable_readings
+from airshed.operators.readings import exact_sums, finish_means, usable_readings, with_city
 from airshed.operators.registry import station_registry
 from airshed.session import job_folder
 from airshed.sources.stored import PartitionedTable, StoredTable
@@ -40,25 +40,29 @@ def merge_load(readings: DataFrame, cities: DataFrame, table: PartitionedTable,
     """
     spark, since, loaded = readings.sparkSession, table.mark(), F.unix_micros("loaded_at")
     seen = usable_readings(readings.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(upto))))
-    days = seen.where(loaded > int(since)) if since is not None else seen
-    days = days.select("station_id", "date").distinct()
-    city_days = days.join(cities, "station_id").select("city", "date")
+    again = table.read().select("city", "date").limit(0)
     if moved is not None:
         moved_days = seen.join(moved, "station_id").select("station_id", "date", "old_city").distinct()
-        city_days = city_days.unionByName(moved_days.join(cities, "station_id").select("city", "date")).unionByName(
-            moved_days.where("old_city IS NOT NULL").select(F.col("old_city").alias("city"), "date"))
-    path = job_folder(spark, "touched_city_days")
-    city_days.distinct().withColumn("month", month_start("date")).write.parquet(path)
-    touched = spark.read.parquet(path)
-    months = [r.month for r in touched.select("month").distinct().collect()]  # few, whatever the number of readings
+        again = moved_days.join(cities, "station_id").select("city", "date").unionByName(
+            moved_days.where("old_city IS NOT NULL").select(F.col("old_city").alias("city"), "date")).distinct()
+    folder = job_folder(spark, "touched_city_days")
+    again.write.parquet(f"{folder}/again")
+    again = spark.read.parquet(f"{folder}/again")
+    days = seen.where(loaded > int(since)) if since is not None else seen
+    months = [r.month for r in days.select("date").unionByName(again.select("date")).select(
+        month_start("date").alias("month")).distinct().collect()]  # few, whatever the number of readings
     # ISO days sort as text, so readings of other months can be skipped while the files are read.
     text = F.substring("date", 1, 7)
     near = readings.where((F.col("date") >= str(min(months, default=""))) & (text <= str(max(months, default=""))[:7]))
     seen = usable_readings(near.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(upto))))
-    partials = station_day_partials(seen.join(touched.select("date").distinct(), "date", "left_semi"))
-    new = means_from_partials(partials.join(cities, "station_id").join(touched, ["city", "date"], "left_semi"), ["city", "date"])
+    means = finish_means(exact_sums(with_city(seen, cities), "city", "date"), ["city", "date"])
+    news = F.unix_micros("last_loaded_at") > int(since) if since is not None else F.lit(True)
+    means.join(again.withColumn("again", F.lit(True)), ["city", "date"], "left").where(news | F.col("again")).drop(
+        "again").withColumn("month", month_start("date")).write.parquet(f"{folder}/new")
+    new = spark.read.parquet(f"{folder}/new")
+    touched = new.select("city", "date").unionByName(again)
     kept = table.read().where(F.col("month").isin(months)).join(touched, ["city", "date"], "left_anti")
-    table.replace_partitions(new.withColumn("month", month_start("date")).select(kept.columns).unionByName(kept),
+    table.replace_partitions(new.select(kept.columns).unionByName(kept),
                              covering=F.col("month").isin(months), mark=str(upto))
 
 

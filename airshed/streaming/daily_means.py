@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import hours_after, utc_day_start_micros
-from airshed.operators.readings import finish_means, station_day_partials, usable_readings
+from airshed.operators.readings import exact_sums, finish_means, usable_readings, with_city
 from airshed.operators.registry import station_registry
 from airshed.sources.stored import StoredTable
 from airshed.sources.tables import stream_table
@@ -32,16 +32,14 @@ LATE_AFTER_DAYS = 4
 def _split(batch: DataFrame, cities: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(late usable readings, on-time city partial sums) of one batch.
 
-    On-time readings are reduced per station and day before they meet the
-    cities; late ones meet a stored table, so a busy station can be split.
+    Both meet the cities in a way that lets a busy station be split.
     """
     used = usable_readings(batch)
     late = F.unix_micros("loaded_at") > utc_day_start_micros("date", LATE_AFTER_DAYS)
-    late_rows = used.where(late).join(cities, "station_id").select(
+    late_rows = with_city(used.where(late), cities).select(
         "station_id", "date", "loaded_at",
         hours_after("loaded_at", utc_day_start_micros("date", 1)).alias("hours_late"))
-    on_time = station_day_partials(used.where(~late)).join(cities, "station_id").groupBy("city", "date").agg(
-        *[F.sum(c).alias(c) for c in ("aqi_units", "aqi_n", "co2_units", "co2_n", "n_readings")])
+    on_time = exact_sums(with_city(used.where(~late), cities), "city", "date").drop("last_loaded_at")
     return late_rows, on_time
 
 

@@ -1,9 +1,12 @@
 """How often readings and stations are moved and compared, which decides how jobs grow."""
 
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.operators import readings as rd
+from airshed.operators import reviews as rv
 from airshed.operators import spatial as sp
 from airshed.streaming.report import city_day_sums
 
@@ -24,6 +27,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [rd.city_daily_means, rv.city_day_revisions])
+def test_readings_move_once_to_their_city_and_are_not_sorted(tables, job):
+    found = plan(job(*tables))
+    assert "ShuffledHashJoin" in found and "SortMergeJoin" not in found
+    assert not re.search(r"hashpartitioning\(station_id#\d+, date", found)
+
+
 def test_cities_spread_for_a_stream_are_never_broadcast(tables):
     assert "Broadcast" not in plan(city_day_sums(*tables))
 
