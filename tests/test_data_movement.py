@@ -34,6 +34,12 @@ def test_readings_move_once_to_their_city_and_are_not_sorted(tables, job):
     assert not re.search(r"hashpartitioning\(station_id#\d+, date", found)
 
 
+def test_ingest_leaves_readings_where_they_are(tables):
+    found = rd.ingest_air_quality(*tables)
+    assert "Exchange hashpartitioning" not in plan(found)
+    assert found.where("reason = 'unknown_station'").count() == found.where("reason IS NOT NULL").count() == 20
+
+
 def test_cities_spread_for_a_stream_are_never_broadcast(tables):
     assert "Broadcast" not in plan(city_day_sums(*tables))
 
