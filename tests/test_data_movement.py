@@ -34,6 +34,12 @@ def test_readings_move_once_to_their_city_and_are_not_sorted(tables, job):
     assert not re.search(r"hashpartitioning\(station_id#\d+, date", found)
 
 
+def test_unknown_stations_are_told_after_counting(tables):
+    found = rd.unknown_station_readings(*tables)
+    assert "LeftAnti" not in plan(found)
+    assert [(r.station_id, r.n_rows) for r in found.collect()] == [("S2", 20)]
+
+
 def test_ingest_leaves_readings_where_they_are(tables):
     found = rd.ingest_air_quality(*tables)
     assert "Exchange hashpartitioning" not in plan(found)
