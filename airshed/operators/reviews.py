@@ -10,8 +10,8 @@ from airshed.functions.aqi import aqi_category
 from airshed.functions.dates import utc_day_start_micros
 from airshed.functions.rounding import UNIT_SCALE, exact_mean_r1, exact_units, r1
 from airshed.operators.daily import EXCEEDANCE_AQI, WEATHER_METRICS
-from airshed.operators.readings import city_readings, exact_sums
-from airshed.operators.registry import first_station_per_city
+from airshed.operators.readings import exact_sums, usable_readings, with_city
+from airshed.operators.registry import first_station_per_city, station_registry
 
 #: A day is first published at 00:00 UTC this many days after its date.
 PUBLISHED_AFTER_DAYS = 2
@@ -44,7 +44,9 @@ def city_day_revisions(air_quality: DataFrame, station_meta: DataFrame) -> DataF
     day come from the same small partial sums.
     """
     early = F.unix_micros("loaded_at") < utc_day_start_micros("date", PUBLISHED_AFTER_DAYS)
-    partials = exact_sums(city_readings(air_quality, station_meta).withColumn("early", early), "city", "date", "early")
+    # Told before the readings move, which then leave their load time behind.
+    readings = usable_readings(air_quality).withColumn("early", early)
+    partials = exact_sums(with_city(readings, station_registry(station_meta)), "city", "date", "early")
     columns = ("aqi_units", "aqi_n", "co2_units", "co2_n", "n_readings")
     sums = partials.groupBy("city", "date").agg(
         *[F.sum(c).alias(f"final_{c}") for c in columns],

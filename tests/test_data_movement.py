@@ -34,6 +34,22 @@ def test_readings_move_once_to_their_city_and_are_not_sorted(tables, job):
     assert not re.search(r"hashpartitioning\(station_id#\d+, date", found)
 
 
+def test_readings_of_a_day_meet_their_cities_in_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    readings = spark.range(6000).selectExpr("concat('S', id % 2000) station_id", "date_add(date '2024-01-01', int(id / 2000)) date")
+    cities = spark.range(1999).selectExpr("concat('S', id) station_id", "'X' city")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = rd.with_city(readings, cities).select("date", "city", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 3 * 1999 and {r.city for r in found} == {"X"}
+    assert len({(r.date, r.task) for r in found}) <= 3 * rd.STATION_GROUPS
+
+
 def test_unknown_stations_are_told_after_counting(tables):
     found = rd.unknown_station_readings(*tables)
     assert "LeftAnti" not in plan(found)
