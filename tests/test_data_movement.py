@@ -62,6 +62,10 @@ def test_ingest_leaves_readings_where_they_are(tables):
     assert found.where("reason = 'unknown_station'").count() == found.where("reason IS NOT NULL").count() == 20
 
 
+def test_many_stations_are_clipped_at_a_time(tables):
+    assert "FlatMapGroupsInPandas" not in plan(rd.sigma_clipped_station_means(tables[0]))
+
+
 def test_cities_spread_for_a_stream_are_never_broadcast(tables):
     assert "Broadcast" not in plan(city_day_sums(*tables))
 
