@@ -62,6 +62,13 @@ def test_ingest_leaves_readings_where_they_are(tables):
     assert found.where("reason = 'unknown_station'").count() == found.where("reason IS NOT NULL").count() == 20
 
 
+@pytest.mark.parametrize("job", [rd.dedup_readings])
+def test_readings_are_compared_after_moving(tables, job):
+    found = plan(job(tables[0]))
+    assert not re.search(r"Exchange hashpartitioning.*REPARTITION_BY_COL.*\n[^\n]*HashAggregate", found)
+    assert "REPARTITION_BY_COL" in found and found.count("Exchange hashpartitioning") <= 2
+
+
 def test_many_stations_are_clipped_at_a_time(tables):
     assert "FlatMapGroupsInPandas" not in plan(rd.sigma_clipped_station_means(tables[0]))
 
