@@ -62,7 +62,7 @@ def test_ingest_leaves_readings_where_they_are(tables):
     assert found.where("reason = 'unknown_station'").count() == found.where("reason IS NOT NULL").count() == 20
 
 
-@pytest.mark.parametrize("job", [rd.dedup_readings])
+@pytest.mark.parametrize("job", [rd.dedup_readings, rd.station_data_quality])
 def test_readings_are_compared_after_moving(tables, job):
     found = plan(job(tables[0]))
     assert not re.search(r"Exchange hashpartitioning.*REPARTITION_BY_COL.*\n[^\n]*HashAggregate", found)
