@@ -229,10 +229,13 @@ def daily_aqi_smoothing(daily: DataFrame, alpha: float = SMOOTHING_ALPHA) -> Dat
 def city_series_interpolation(daily: DataFrame) -> DataFrame:
     """Each city's series over every day from its first to last day, missing
     days filled on the straight line between the nearest known values."""
-    span = daily.groupBy("city").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    days = span.select("city", F.explode(F.sequence("lo", "hi")).alias("date"))
-    full = days.join(daily.select("city", "date", "aqi_mean", "co2_mean",
-                                  F.lit(False).alias("known")), ["city", "date"], "left")
+    # Each day brings the missing ones after it, so the daily means are computed once.
+    until = F.date_sub(F.lead("date").over(Window.partitionBy("city").orderBy("date")), 1)
+    days = daily.select("city", F.col("date").alias("day"), "aqi_mean", "co2_mean", until.alias("until")).withColumn(
+        "date", F.explode(F.sequence("day", F.greatest("day", "until"))))
+    known = F.col("date") == F.col("day")
+    full = days.select("city", "date", F.when(known, F.col("aqi_mean")).alias("aqi_mean"),
+                       F.when(known, F.col("co2_mean")).alias("co2_mean"), known.alias("known"))
     before = Window.partitionBy("city").orderBy("date") \
         .rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("city").orderBy("date") \
@@ -247,7 +250,7 @@ def city_series_interpolation(daily: DataFrame) -> DataFrame:
         v1 = F.first(col, ignorenulls=True).over(after)
         return v0 + (v1 - v0) * (d - d0) / (d1 - d0)
 
-    filled = F.col("known").isNull()
+    filled = ~F.col("known")
     return full.select(
         "city", "date",
         F.when(filled, line("aqi_mean")).otherwise(F.col("aqi_mean")).alias("aqi_mean"),

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.operators import daily as dy
 from airshed.operators import readings as rd
 from airshed.operators import reviews as rv
 from airshed.operators import spatial as sp
@@ -73,6 +74,11 @@ def test_many_stations_are_clipped_at_a_time(tables):
     assert "FlatMapGroupsInPandas" not in plan(rd.sigma_clipped_station_means(tables[0]))
 
 
+def test_a_series_is_filled_from_one_pass_over_the_readings(tables):
+    found = plan(dy.city_series_interpolation(rd.city_daily_means(*tables)))
+    assert found.count("FileScan parquet") == 2  # readings and stations
+
+
 def test_cities_spread_for_a_stream_are_never_broadcast(tables):
     assert "Broadcast" not in plan(city_day_sums(*tables))
 
