@@ -9,6 +9,7 @@ from airshed.operators import daily as dy
 from airshed.operators import readings as rd
 from airshed.operators import reviews as rv
 from airshed.operators import spatial as sp
+from airshed.operators.registry import station_registry
 from airshed.streaming.report import city_day_sums
 
 
@@ -79,6 +80,12 @@ def test_a_series_is_filled_from_one_pass_over_the_readings(tables):
     assert found.count("FileScan parquet") == 2  # readings and stations
 
 
+def test_station_days_stay_where_they_met_their_city(tables):
+    readings, stations = tables
+    found = plan(dy.station_bias(rd.station_daily_means(readings), rd.city_daily_means(readings, stations), station_registry(stations)))
+    assert "SortMergeJoin" not in found and "BroadcastHashJoin" not in found
+
+
 def test_cities_spread_for_a_stream_are_never_broadcast(tables):
     assert "Broadcast" not in plan(city_day_sums(*tables))
 
