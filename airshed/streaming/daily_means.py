@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from airshed.functions.dates import hours_after, utc_day_start_micros
 from airshed.operators.readings import exact_sums, finish_means, usable_readings, with_city
 from airshed.operators.registry import station_registry
+from airshed.session import job_folder
 from airshed.sources.stored import StoredTable
 from airshed.sources.tables import stream_table
 
@@ -29,18 +30,17 @@ from airshed.sources.tables import stream_table
 LATE_AFTER_DAYS = 4
 
 
-def _split(batch: DataFrame, cities: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(late usable readings, on-time city partial sums) of one batch.
+def _split(batch: DataFrame, cities: DataFrame) -> DataFrame:
+    """Sums of a batch's usable readings per city and day, with each late reading in a row of its own.
 
-    Both meet the cities in a way that lets a busy station be split.
+    Only late readings keep their ``station_id`` and ``loaded_at``; ``n_readings``
+    counts a late one's copies.
     """
-    used = usable_readings(batch)
+    used = usable_readings(batch).where(F.col("loaded_at").isNotNull())
     late = F.unix_micros("loaded_at") > utc_day_start_micros("date", LATE_AFTER_DAYS)
-    late_rows = with_city(used.where(late), cities).select(
-        "station_id", "date", "loaded_at",
-        hours_after("loaded_at", utc_day_start_micros("date", 1)).alias("hours_late"))
-    on_time = exact_sums(with_city(used.where(~late), cities), "city", "date").drop("last_loaded_at")
-    return late_rows, on_time
+    found = with_city(used.withColumn("loaded_at", F.when(late, F.col("loaded_at"))), cities).withColumn(
+        "station_id", F.when(F.col("loaded_at").isNotNull(), F.col("station_id")))
+    return exact_sums(found, "city", "date", "station_id", "loaded_at").drop("last_loaded_at")
 
 
 def start_city_daily_means_stream(spark: SparkSession, readings_dir: str,
@@ -59,8 +59,15 @@ def start_city_daily_means_stream(spark: SparkSession, readings_dir: str,
         station_registry(station_meta).where(F.col("city").isNotNull()).select("station_id", "city"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        late_rows, on_time = _split(batch, cities)
+        # Written once: reading a batch twice would read and move its readings twice.
+        split, folder = _split(batch, cities), job_folder(spark, "split_readings")
+        split.write.parquet(folder)
+        found = spark.read.schema(split.schema).parquet(folder)
+        on_time = found.where(F.col("loaded_at").isNull()).drop("station_id", "loaded_at")
         on_time.write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
+        late_rows = found.where(F.col("loaded_at").isNotNull()).select(
+            "station_id", "date", "loaded_at", hours_after("loaded_at", utc_day_start_micros("date", 1)).alias("hours_late"),
+            F.explode(F.sequence(F.lit(1).cast("long"), "n_readings"))).drop("col")
         late_rows.write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

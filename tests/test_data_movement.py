@@ -10,6 +10,7 @@ from airshed.operators import readings as rd
 from airshed.operators import reviews as rv
 from airshed.operators import spatial as sp
 from airshed.operators.registry import station_registry
+from airshed.streaming import daily_means as sdm
 from airshed.streaming.report import city_day_sums
 
 
@@ -104,3 +105,22 @@ def test_dense_stations_are_not_linked_pair_by_pair(spark, monkeypatch):
     groups = sp.colocated_station_groups(stations).select("group_id", "group_size").distinct().collect()
     assert [tuple(r) for r in groups] == [("S000", 500)]
     assert sum(links) < 500
+
+
+def test_a_streamed_batch_meets_its_cities_once(spark, tables, tmp_path, monkeypatch):
+    readings, stations = tables
+    late = readings.where("station_id = 'S0' AND date = '2024-01-01'").withColumn("loaded_at", F.lit("2024-01-05 01:30:00").cast("timestamp"))
+    punctual = readings.where("station_id = 'S1'").withColumn("loaded_at", F.lit("2024-01-02 00:00:00").cast("timestamp"))
+    late.unionByName(late).unionByName(punctual).coalesce(1).write.parquet(f"{tmp_path}/readings")
+    met, with_city = [], sdm.with_city
+
+    def counted(rows, cities):
+        met.append(rows)
+        return with_city(rows, cities)
+
+    monkeypatch.setattr(sdm, "with_city", counted)
+    sdm.start_city_daily_means_stream(spark, f"{tmp_path}/readings", stations, f"{tmp_path}/out", f"{tmp_path}/progress").awaitTermination()
+    assert len(met) == 1
+    found = sdm.late_readings(spark, f"{tmp_path}/out").collect()
+    assert len(found) == 2 * late.count() and {(r.station_id, str(r.date), r.hours_late) for r in found} == {("S0", "2024-01-01", 73)}
+    assert sum(r.n_readings for r in sdm.current_city_daily_means(spark, f"{tmp_path}/out").collect()) == 20
