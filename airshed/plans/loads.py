@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airshed.functions.dates import month_start
+from airshed.functions.dates import iso_date, month_start
 from airshed.operators.readings import exact_sums, finish_means, usable_readings, with_city
 from airshed.operators.registry import station_registry
 from airshed.session import job_folder
@@ -31,6 +31,14 @@ def merged_means(spark: SparkSession, folder: str) -> PartitionedTable:
         "city string, date date, aqi_mean double, co2_mean double, n_readings long, last_loaded_at timestamp, month date"), ["month"])
 
 
+def reading_days(readings: DataFrame) -> DataFrame:
+    """Every ``date`` that usable readings have, and null for texts that are none.
+
+    Readings share few date texts, so only those are parsed.
+    """
+    return readings.where(F.col("station_id").isNotNull()).select("date").distinct().select(iso_date("date").alias("date"))
+
+
 def merge_load(readings: DataFrame, cities: DataFrame, table: PartitionedTable, upto: int,
                moved: DataFrame | None = None) -> None:
     """Merge the readings loaded after the last committed cutoff, up to ``upto`` (UTC microseconds).
@@ -38,7 +46,7 @@ def merge_load(readings: DataFrame, cities: DataFrame, table: PartitionedTable,
     ``cities`` holds each station's city, ``moved`` the earlier city of stations
     whose city has changed.
     """
-    spark, since, loaded = readings.sparkSession, table.mark(), F.unix_micros("loaded_at")
+    spark, since = readings.sparkSession, table.mark()
     seen = usable_readings(readings.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(upto))))
     again = table.read().select("city", "date").limit(0)
     if moved is not None:
@@ -48,9 +56,11 @@ def merge_load(readings: DataFrame, cities: DataFrame, table: PartitionedTable,
     folder = job_folder(spark, "touched_city_days")
     again.write.parquet(f"{folder}/again")
     again = spark.read.parquet(f"{folder}/again")
-    days = seen.where(loaded > int(since)) if since is not None else seen
-    months = [r.month for r in days.select("date").unionByName(again.select("date")).select(
-        month_start("date").alias("month")).distinct().collect()]  # few, whatever the number of readings
+    fresh = readings.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(upto)))
+    if since is not None:
+        fresh = fresh.where(F.col("loaded_at") > F.timestamp_micros(F.lit(int(since))))
+    days = reading_days(fresh).unionByName(again.select("date")).select(month_start("date").alias("month")).distinct()
+    months = [r.month for r in days.collect() if r.month]  # few, whatever the number of readings
     # ISO days sort as text, so readings of other months can be skipped while the files are read.
     text = F.substring("date", 1, 7)
     near = readings.where((F.col("date") >= str(min(months, default=""))) & (text <= str(max(months, default=""))[:7]))

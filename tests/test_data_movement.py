@@ -10,6 +10,7 @@ from airshed.operators import readings as rd
 from airshed.operators import reviews as rv
 from airshed.operators import spatial as sp
 from airshed.operators.registry import station_registry
+from airshed.plans.loads import reading_days
 from airshed.streaming import daily_means as sdm
 from airshed.streaming.report import city_day_sums
 
@@ -124,3 +125,9 @@ def test_a_streamed_batch_meets_its_cities_once(spark, tables, tmp_path, monkeyp
     found = sdm.late_readings(spark, f"{tmp_path}/out").collect()
     assert len(found) == 2 * late.count() and {(r.station_id, str(r.date), r.hours_late) for r in found} == {("S0", "2024-01-01", 73)}
     assert sum(r.n_readings for r in sdm.current_city_daily_means(spark, f"{tmp_path}/out").collect()) == 20
+
+
+def test_only_distinct_date_texts_are_parsed(tables):
+    found = reading_days(tables[0])
+    assert "RLIKE" not in plan(found)  # what is done to the grouped texts is not shown
+    assert sorted(str(r.date) for r in found.collect()) == [f"2024-01-0{day}" for day in range(1, 8)]
