@@ -66,6 +66,20 @@ def test_ingest_leaves_readings_where_they_are(tables):
     assert found.where("reason = 'unknown_station'").count() == found.where("reason IS NOT NULL").count() == 20
 
 
+@pytest.mark.parametrize("listed", [1, 0])
+def test_a_list_of_unknown_stations_goes_to_the_readings_whatever_its_size_in_bytes(spark, tables, monkeypatch, listed):
+    monkeypatch.setattr(rd, "LISTED_STATIONS", listed)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        readings, stations = tables
+        found = readings.join(rd.unregistered_stations(readings, stations), "station_id", "left")
+        assert ("Exchange hashpartitioning" in plan(found)) == (not listed)
+        assert found.count() == 60 and {r.station_id for r in found.where("unregistered").collect()} == {"S2"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("job", [rd.dedup_readings, rd.station_data_quality])
 def test_readings_are_compared_after_moving(tables, job):
     found = plan(job(tables[0]))
