@@ -3,7 +3,8 @@
 Points are unit vectors, so the date line and the poles are places like any
 other.  First centres are drawn in parallel: in each of a few rounds every point
 may become a candidate, the likelier the farther it is from all candidates so
-far.  The candidates, a few for each region, are then reduced to the centres.
+far.  The candidates, a few for each region, are then reduced to centres in many
+ways.  The best few of these are improved side by side, and the most compact stays.
 All sums are exact whole numbers and all draws are keyed, so a seed repeats.
 """
 
@@ -23,6 +24,8 @@ from airshed.session import job_folder
 
 #: Rounds of drawing candidates, and candidates expected in a round for each region.
 ROUNDS, PER_ROUND = 5, 2
+#: The first centres are drawn DRAWS times; the best STARTS of these draws are improved on all points.
+DRAWS, STARTS = 20, 5
 #: Centres are improved until none moves by more than this share of the radius, at most STEPS times.
 STILL, STEPS = 1e-9, 50
 _SCALE = 10 ** 9
@@ -40,11 +43,11 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.struct(best.near.alias("near"), (-best.i).alias("number"))
 
 
-def _first_centres(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """k of the weighted candidates, each drawn by its squared distance from those before, then improved."""
+def _first_centres(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[np.ndarray]:
+    """k of the weighted candidates, each drawn by its squared distance from those before, then improved; the best STARTS draws."""
     draw = np.random.default_rng(seed)
-    best: tuple[float, np.ndarray] | None = None
-    for _ in range(20):
+    found: list[tuple[float, np.ndarray]] = []
+    for _ in range(DRAWS):
         chosen = candidates[[draw.choice(len(candidates), p=weights / weights.sum())]]
         while len(chosen) < k:
             far = np.maximum(1 - (candidates @ chosen.T).max(1), 0) * weights
@@ -56,10 +59,8 @@ def _first_centres(candidates: np.ndarray, weights: np.ndarray, k: int, seed: in
             sums = np.stack([weights[number == i] @ candidates[number == i] for i in range(len(chosen))])
             length = np.linalg.norm(sums, axis=1, keepdims=True)
             chosen = np.where(length > 1e-9, sums / np.maximum(length, 1e-9), chosen)
-        cost = float(((1 - (candidates @ chosen.T).max(1)) * weights).sum())
-        if best is None or cost < best[0]:
-            best = cost, chosen
-    return best[1]
+        found.append((float(((1 - (candidates @ chosen.T).max(1)) * weights).sum()), chosen))
+    return [chosen for _, chosen in sorted(found, key=lambda f: f[0])[:STARTS]]
 
 
 def find_centres(points: DataFrame, k: int, seed: int = 42) -> np.ndarray:
@@ -84,19 +85,23 @@ def find_centres(points: DataFrame, k: int, seed: int = 42) -> np.ndarray:
     weights = np.zeros(len(candidates))
     for row in points.groupBy(_nearest(candidates).number.alias("number")).agg(F.sum("n").alias("n")).collect():
         weights[row.number] = row.n
-    centres = _first_centres(candidates, weights, k, seed)
+    starts = _first_centres(candidates, weights, k, seed)
     for _ in range(STEPS):
-        sums = points.groupBy(_nearest(centres).number.alias("number")).agg(
+        number = F.posexplode(F.array(*[_nearest(centres).number for centres in starts])).alias("start", "number")
+        sums = points.select("x", "y", "z", "n", number).groupBy("start", "number").agg(
             *[F.sum(exact_units(c, _SCALE) * F.col("n")).alias(c) for c in "xyz"]).collect()
-        moved = centres.copy()
+        moved, compact = [centres.copy() for centres in starts], np.zeros(len(starts))
         for row in sums:
             total = np.array([row.x, row.y, row.z], float)
-            if np.linalg.norm(total) > 1e-6 * _SCALE:  # else the points lie all around, and no place is their middle
-                moved[row.number] = total / np.linalg.norm(total)
-        still, centres = np.abs(moved - centres).max() <= STILL, moved
+            length = np.linalg.norm(total)
+            compact[row.start] += length  # the closer points lie to their middle, the longer is their sum
+            if length > 1e-6 * _SCALE:  # else the points lie all around, and no place is their middle
+                moved[row.start][row.number] = total / length
+        still = max(np.abs(new - old).max() for new, old in zip(moved, starts)) <= STILL
+        starts = moved
         if still:
             break
-    return centres
+    return starts[compact.argmax()]
 
 
 def station_regions(station_meta: DataFrame, k: int = 8, seed: int = 42) -> DataFrame:
