robust_reading_outliers: add medians to the histogram and leave readings unsorted

Symptom: one task held the sorts of many joins and windows at once, and the readings were sorted to meet a few far values, which spills once partitions are large.
Evidence: on 2 million readings a task held up to 284 MB. The plan had 10 sorts and 4 sort-merge joins, and read the readings three times. On 20 million readings the run was stopped at its disk limit after 733 MB of shuffle; nothing was spilled yet at either size.
Fix: the median and the median deviation are added to each station's histogram by window functions instead of joins, and the far values, one row per station and value, are hashed for the last join.
Effect: at 1 GB of input CPU 2761 -> 1808 s, shuffle 9.83 -> 6.73 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 1.63 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 960 -> 671 MB; at 6 GB of input CPU 17042 -> 8944 s, shuffle 60.85 -> 41.17 GB, spill 0.48 -> 0.00 GB, read 14.65 -> 9.78 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 1012 -> 671 MB; with hot keys, at 1 GB of input CPU 2313 -> 1546 s, shuffle 8.79 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 1.58 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 995 -> 671 MB.

@@ -318,20 +318,15 @@ def heavy_stations(air_quality: DataFrame, min_share: float = 0.01) -> DataFrame
                     (F.col("est_rows") / F.col("n_total")).alias("share")))
 
 
-def _weighted_median(hist: DataFrame, key: str, value: str, count: str) -> DataFrame:
-    """Exact median per ``key`` of values given as (value, count) pairs: the
-    middle value, or the mean of the two middle ones for an even total."""
-    w = Window.partitionBy(key).orderBy(value)
-    ranked = hist.select(
-        key, value,
-        F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-        F.sum(count).over(Window.partitionBy(key)).alias("n"))
-    lo_rank = F.floor((F.col("n") + 1) / 2)
-    hi_rank = F.floor(F.col("n") / 2) + 1
-    return ranked.groupBy(key).agg(
-        F.min(F.when(F.col("cum") >= lo_rank, F.col(value))).alias("lo"),
-        F.min(F.when(F.col("cum") >= hi_rank, F.col(value))).alias("hi")
-    ).select(key, ((F.col("lo") + F.col("hi")) / 2).alias("median"))
+def _weighted_median(hist: DataFrame, key: str, value: str, count: str, name: str) -> DataFrame:
+    """``hist`` with ``name``, the exact median per ``key`` of values given as (value, count)
+    pairs: the middle value, or the mean of the two middle ones for an even total."""
+    whole = Window.partitionBy(key)
+    upto = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = hist.withColumns({"cum": F.sum(count).over(upto), "n": F.sum(count).over(whole)})
+    lo = F.min(F.when(F.col("cum") >= F.floor((F.col("n") + 1) / 2), F.col(value))).over(whole)
+    hi = F.min(F.when(F.col("cum") >= F.floor(F.col("n") / 2) + 1, F.col(value))).over(whole)
+    return ranked.withColumn(name, (lo + hi) / 2).drop("cum", "n")
 
 
 #: Scales the median absolute deviation to a standard deviation under normality.
@@ -348,18 +343,15 @@ def robust_reading_outliers(air_quality: DataFrame, threshold: float = 5.0) -> D
     """
     rows = usable_readings(air_quality).where(F.col("aqi").isNotNull())
     hist = rows.groupBy("station_id", "aqi").agg(F.count(F.lit(1)).alias("c"))
-    med = _weighted_median(hist.select("station_id", F.col("aqi").cast("double").alias("v"), "c"),
-                           "station_id", "v", "c").withColumnRenamed("median", "med")
-    dev = (hist.join(med, "station_id")
-           .select("station_id", F.abs(F.col("aqi") - F.col("med")).alias("d"), "c")
-           .groupBy("station_id", "d").agg(F.sum("c").alias("c")))
-    mad = _weighted_median(dev, "station_id", "d", "c").withColumnRenamed("median", "mad")
-    stats = med.join(mad, "station_id")
-    score = F.abs(F.col("aqi") - F.col("med")) / (F.lit(MAD_SCALE) * F.col("mad"))
-    # The histogram is scored, not the readings, which then meet the few far values only.
-    far = (hist.join(stats, "station_id").where(F.col("mad") != 0)
+    # Both medians are added to the histogram where it is, so that it is made and moved to its station once.
+    centred = _weighted_median(hist.withColumn("v", F.col("aqi").cast("double")), "station_id", "v", "c", "med")
+    spread = _weighted_median(centred.withColumn("d", F.abs(F.col("aqi") - F.col("med"))), "station_id", "d", "c", "mad")
+    score = F.col("d") / (F.lit(MAD_SCALE) * F.col("mad"))
+    # The histogram is scored, not the readings, which then meet the few far values only and need no sorting.
+    far = (spread.where(F.col("mad") != 0)
            .select("station_id", "aqi", score.alias("score")).where(F.col("score") > threshold))
-    return rows.join(far, ["station_id", "aqi"]).select("station_id", "date", "aqi", "loaded_at", "score")
+    return rows.join(far.hint("shuffle_hash"), ["station_id", "aqi"]).select(
+        "station_id", "date", "aqi", "loaded_at", "score")
 
 
 _CLIPPED = "station_id string, n_kept long, n_removed long, rounds long, clipped_mean double"

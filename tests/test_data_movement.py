@@ -87,6 +87,12 @@ def test_readings_are_compared_after_moving(tables, job):
     assert "REPARTITION_BY_COL" in found and found.count("Exchange hashpartitioning") <= 2
 
 
+def test_outliers_take_one_histogram_and_no_sorted_readings(tables):
+    found = plan(rd.robust_reading_outliers(tables[0]))
+    assert "SortMergeJoin" not in found
+    assert found.count("FileScan parquet") == 2  # once to count, once for the far readings
+
+
 def test_many_stations_are_clipped_at_a_time(tables):
     assert "FlatMapGroupsInPandas" not in plan(rd.sigma_clipped_station_means(tables[0]))
 

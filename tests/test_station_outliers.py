@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from airshed.operators import readings as rd
 from airshed.sources.tables import read_table
@@ -28,6 +29,18 @@ def test_robust_outliers_match_brute_force(spark, data_dir):
     assert np.allclose(got["score"], want["score"])
 
 
+def test_outliers_among_odd_readings(spark):
+    """Readings made up for the test: repeats, ties, an even number of values, a constant station and unusable rows."""
+    values = {"odd": [10, 10, 12, 14, 16, 90, 90], "even": [1, 2, 4, 60], "constant": [7, 7, 7, 500], None: [1, 2, 3, 900]}
+    rows = [(s, "2024-01-01", aqi) for s, some in values.items() for aqi in some]
+    rows += [("odd", "2024-02-30", 1000), ("odd", None, 1000), ("even", "2024-01-01", None)]
+    made = spark.createDataFrame(rows, "station_id string, date string, aqi long").selectExpr(
+        "*", "400.5D co2_ppm", "timestamp '2024-01-09 00:00:00' loaded_at")
+    found = sorted((r.station_id, r.aqi, r.score) for r in rd.robust_reading_outliers(made).collect())
+    assert [r[:2] for r in found] == [("even", 60), ("odd", 90), ("odd", 90)]
+    assert [r[2] for r in found] == pytest.approx([57 / (1.4826 * 1.5), 76 / (1.4826 * 4), 76 / (1.4826 * 4)])
+
+
 def test_heavy_stations_are_the_exact_heavy_hitters(spark, data_dir):
     aq = read_table(spark, f"{data_dir}/odd", "air_quality")
     counts = aq.where("station_id is not null").groupBy("station_id").count().toPandas()
