ingest_air_quality: write valid and quarantined rows apart without sorting

Symptom: each task sorted all its readings only to write the valid ones and the quarantine to two folders, and this sort spilled once a task had a few million readings.
Evidence: on 20 million readings in 6 local tasks (splits of 128 MB, 4.8 GB heap), 329 MB were spilled, all while writing, and a task held up to 470 MB.
Fix: a task that replaces a stored table keeps the files of two partitions open. Only rows of further partitions are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1544 -> 1123 s, shuffle 0.29 -> 0.29 GB, spill 4.08 -> 0.00 GB, read 3.80 -> 3.76 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 1008 -> 139 MB; at 6 GB of input CPU 7246 -> 6387 s, shuffle 2.86 -> 2.86 GB, spill 25.52 -> 0.00 GB, read 22.84 -> 22.60 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 1015 -> 147 MB; with hot keys, at 1 GB of input CPU 1373 -> 1300 s, shuffle 0.29 -> 0.29 GB, spill 4.05 -> 0.00 GB, read 3.61 -> 3.57 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 941 -> 139 MB.

@@ -12,7 +12,8 @@ from __future__ import annotations
 import json
 import uuid
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +50,23 @@ class _Note:
             f"{self.path}/turn={turn}")
 
 
+#: A task that writes a whole table keeps the files of this many partitions open.
+PARTITIONS_OPEN = 2
+
+
+@contextmanager
+def _open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let tasks write to ``most`` partitions at a time, and sort only rows of further ones by partition."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    # Spark begins to sort as soon as this many files are open, not when one more is needed.
+    spark.conf.set(name, most + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 class StoredTable:
     """The current rows under ``path``, a folder on storage that all executors reach."""
 
@@ -76,7 +94,8 @@ class StoredTable:
         Old folders stay until someone clears them away.
         """
         folder = f"{self.path}/{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*[partition_by] * (partition_by is not None)).parquet(folder)
+        with _open_files(self.spark, PARTITIONS_OPEN):
+            rows.write.partitionBy(*[partition_by] * (partition_by is not None)).parquet(folder)
         self._current.write(folder, rows.schema.json(), mark)
         return self._read(folder, rows.schema)
 

@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import types as T
 
 from airshed.operators.energy import merge_latest_energy
@@ -20,6 +21,22 @@ def test_a_table_can_be_replaced_while_it_is_read(spark, tmp_path):
     assert old.count() == 5 and table.mark() == "second"
 
 
+def test_rows_are_parted_without_sorting_them(spark, tmp_path, monkeypatch):
+    setting, found = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(setting), DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **kwargs):
+        found.append((path, spark.conf.get(setting)))
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rows = spark.range(0, 100, 1, 3).selectExpr("id", "CASE WHEN id < 90 THEN id % 3 END AS part")
+    stored = StoredTable(spark, str(tmp_path / "parted")).replace(rows, "part")
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.collect()))  # more parts than open files, one of them null
+    # With two files allowed, Spark would sort all rows that come after the first of the second part.
+    assert int(found[0][1]) > 2 and spark.conf.get(setting) == before
+
+
 def report(spark, days):
     made = [tuple(["X", d] + [value] * 12 + ["Good"]) for d, value in days]
     kinds = ["string", "date"] + ["double"] * 12 + ["string"]
